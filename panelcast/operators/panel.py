@@ -135,10 +135,10 @@ WITH clean AS ({CLEAN_SALES_SQL}),
      requests AS ({CLEAN_REQUESTS_SQL}),
      monthly AS (SELECT date_block_num, shop_id, item_id, SUM(item_cnt_day) AS s
                  FROM clean WHERE date_block_num < 34 GROUP BY 1, 2, 3),
-     shops AS (SELECT DISTINCT date_block_num, shop_id FROM monthly),
-     items AS (SELECT DISTINCT date_block_num, item_id FROM monthly),
+     active_shops AS (SELECT DISTINCT date_block_num, shop_id FROM monthly),
+     active_items AS (SELECT DISTINCT date_block_num, item_id FROM monthly),
      grid AS (SELECT s.date_block_num, s.shop_id, i.item_id
-              FROM shops s JOIN items i ON s.date_block_num = i.date_block_num),
+              FROM active_shops s JOIN active_items i ON s.date_block_num = i.date_block_num),
      panel AS (
        SELECT g.date_block_num, g.shop_id, g.item_id,
               LEAST(GREATEST(COALESCE(m.s, 0.0), 0.0), 20.0) AS item_cnt_month

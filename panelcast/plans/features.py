@@ -92,3 +92,96 @@ def build_feature_table(enriched: DataFrame, cleaned_sales: DataFrame, trend_las
 def model_ready(features: DataFrame, warmup_last_block: int = D.WARMUP_LAST_BLOCK) -> DataFrame:
     """Cut the warm-up blocks and zero-fill the count lags and mean encodings."""
     return features.filter(F.col(BLOCK) > warmup_last_block).fillna(0.0, subset=COUNT_LAG_COLUMNS)
+
+
+# Oracle in DuckDB SQL: lags written as self-joins, means as plain window averages.
+def _feature_table_sql() -> str:
+    from panelcast.operators.dimensions import CATEGORY_DIMENSION_SQL, ITEM_DIMENSION_SQL, SHOP_DIMENSION_SQL
+    from panelcast.operators.panel import _PANEL_CTE
+
+    lag_cols = []
+    for k in D.LAGS:
+        lag_cols.append(f"l{k}.item_cnt_month AS item_cnt_month_lag_{k}")
+    enc = [
+        "l1.m_month AS date_avg_item_cnt_lag_1",
+        "l1.m_item AS date_item_avg_item_cnt_lag_1", "l2.m_item AS date_item_avg_item_cnt_lag_2",
+        "l3.m_item AS date_item_avg_item_cnt_lag_3",
+        "l1.m_shop AS date_shop_avg_item_cnt_lag_1", "l2.m_shop AS date_shop_avg_item_cnt_lag_2",
+        "l3.m_shop AS date_shop_avg_item_cnt_lag_3",
+        "l1.m_cat AS date_cat_avg_item_cnt_lag_1", "l1.m_shop_cat AS date_shop_cat_avg_item_cnt_lag_1",
+        "l1.m_shop_subtype AS date_shop_subtype_avg_item_cnt_lag_1", "l1.m_city AS date_city_avg_item_cnt_lag_1",
+        "l1.m_item_city AS date_item_city_avg_item_cnt_lag_1", "l1.item_cnt_month AS date_shop_item_avg_item_cnt_lag_1",
+    ]
+    deltas = []
+    for k in D.LAGS:
+        deltas.append(
+            f"CASE WHEN l{k}.shop_id IS NOT NULL THEN "
+            f"(pm{k}.s * pa.n - pa.s * pm{k}.n)::DOUBLE / NULLIF((pa.s * pm{k}.n)::DOUBLE, 0) END AS d{k}, "
+            f"(pm{k}.s * pa.n - pa.s * pm{k}.n) = 0 AS z{k}")
+    return _PANEL_CTE + f""",
+shopd AS ({SHOP_DIMENSION_SQL}),
+itemd AS ({ITEM_DIMENSION_SQL}),
+catd AS ({CATEGORY_DIMENSION_SQL}),
+e AS (SELECT p.*, s.shop_city, s.shop_category, i.item_category_id, i.name_2, i.name_3, c.type_code, c.subtype_code
+      FROM panel p LEFT JOIN shopd s ON s.shop_id = p.shop_id LEFT JOIN itemd i ON i.item_id = p.item_id
+      LEFT JOIN catd c ON c.item_category_id = i.item_category_id),
+m AS (SELECT e.*,
+        AVG(item_cnt_month) OVER (PARTITION BY date_block_num) AS m_month,
+        AVG(item_cnt_month) OVER (PARTITION BY date_block_num, item_id) AS m_item,
+        AVG(item_cnt_month) OVER (PARTITION BY date_block_num, shop_id) AS m_shop,
+        CASE WHEN item_category_id IS NOT NULL THEN
+          AVG(item_cnt_month) OVER (PARTITION BY date_block_num, item_category_id) END AS m_cat,
+        CASE WHEN item_category_id IS NOT NULL THEN
+          AVG(item_cnt_month) OVER (PARTITION BY date_block_num, shop_id, item_category_id) END AS m_shop_cat,
+        CASE WHEN subtype_code IS NOT NULL THEN
+          AVG(item_cnt_month) OVER (PARTITION BY date_block_num, shop_id, subtype_code) END AS m_shop_subtype,
+        CASE WHEN shop_city IS NOT NULL THEN
+          AVG(item_cnt_month) OVER (PARTITION BY date_block_num, shop_city) END AS m_city,
+        CASE WHEN shop_city IS NOT NULL THEN
+          AVG(item_cnt_month) OVER (PARTITION BY date_block_num, item_id, shop_city) END AS m_item_city,
+        (date_block_num - MIN(date_block_num) OVER (PARTITION BY shop_id, item_id))::INT AS item_shop_first_sale,
+        (date_block_num - MIN(date_block_num) OVER (PARTITION BY item_id))::INT AS item_first_sale
+      FROM e),
+pm AS (SELECT date_block_num, item_id, SUM(item_price::DECIMAL(14,2)) AS s, COUNT(*) AS n
+       FROM clean WHERE date_block_num < 34 GROUP BY 1, 2),
+pa AS (SELECT item_id, SUM(s) AS s, SUM(n) AS n FROM pm GROUP BY 1),
+rm AS (SELECT date_block_num, shop_id, SUM(item_price * item_cnt_day) AS r FROM clean WHERE date_block_num < 34 GROUP BY 1, 2),
+ra AS (SELECT shop_id, AVG(r) AS a FROM rm GROUP BY 1),
+rr AS (SELECT rm.date_block_num, rm.shop_id, (rm.r - ra.a) / NULLIF(ra.a, 0) AS ratio
+       FROM rm JOIN ra ON ra.shop_id = rm.shop_id),
+j AS (
+  SELECT m.*, {", ".join(lag_cols)}, {", ".join(enc)}, {", ".join(deltas)},
+         CASE WHEN l1.shop_id IS NOT NULL THEN rr.ratio END AS delta_revenue_lag_1
+  FROM m
+  LEFT JOIN m l1 ON l1.shop_id = m.shop_id AND l1.item_id = m.item_id AND l1.date_block_num = m.date_block_num - 1
+  LEFT JOIN m l2 ON l2.shop_id = m.shop_id AND l2.item_id = m.item_id AND l2.date_block_num = m.date_block_num - 2
+  LEFT JOIN m l3 ON l3.shop_id = m.shop_id AND l3.item_id = m.item_id AND l3.date_block_num = m.date_block_num - 3
+  LEFT JOIN pa ON pa.item_id = m.item_id
+  LEFT JOIN pm pm1 ON pm1.item_id = m.item_id AND pm1.date_block_num = m.date_block_num - 1
+  LEFT JOIN pm pm2 ON pm2.item_id = m.item_id AND pm2.date_block_num = m.date_block_num - 2
+  LEFT JOIN pm pm3 ON pm3.item_id = m.item_id AND pm3.date_block_num = m.date_block_num - 3
+  LEFT JOIN rr ON rr.shop_id = m.shop_id AND rr.date_block_num = m.date_block_num - 1)
+SELECT date_block_num, shop_id, item_id, item_cnt_month, shop_city, shop_category, item_category_id, name_2, name_3,
+       type_code, subtype_code, item_cnt_month_lag_1, item_cnt_month_lag_2, item_cnt_month_lag_3,
+       {", ".join(e.split(" AS ")[1] for e in enc)},
+       CASE WHEN d1 IS NULL THEN 0.0 WHEN NOT z1 THEN d1
+            WHEN d2 IS NULL THEN 0.0 WHEN NOT z2 THEN d2
+            WHEN d3 IS NULL THEN 0.0 WHEN NOT z3 THEN d3 ELSE 0.0 END AS delta_price_lag,
+       delta_revenue_lag_1,
+       (date_block_num % 12)::INT AS month,
+       ([31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31])[(date_block_num % 12) + 1]::INT AS days,
+       item_shop_first_sale, item_first_sale
+FROM j
+"""
+
+
+FEATURE_TABLE_SQL = _feature_table_sql()
+
+MODEL_READY_TABLE_SQL = "SELECT " + ", ".join(
+    f"COALESCE({c}, 0.0) AS {c}" if c in COUNT_LAG_COLUMNS else c for c in FEATURE_COLUMNS
+) + f" FROM ({FEATURE_TABLE_SQL}) WHERE date_block_num > {D.WARMUP_LAST_BLOCK}"
+
+
+def feature_subset_sql(columns) -> str:
+    """Key plus ``columns`` of the feature table oracle."""
+    return f"SELECT date_block_num, shop_id, item_id, {', '.join(columns)} FROM ({FEATURE_TABLE_SQL})"

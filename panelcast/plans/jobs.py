@@ -14,7 +14,8 @@ from panelcast.operators import dimensions as DIM
 from panelcast.operators import panel as P
 from panelcast.operators.encodings import ENCODINGS, lagged_mean_encoding
 from panelcast.operators.joins import broadcast_if_small
-from panelcast.operators.trends import add_price_trend, item_price_profile, revenue_trend, shop_revenue_ratio
+from panelcast.operators import trends as TR
+from panelcast.operators.trends import add_price_trend, item_price_profile, shop_revenue_ratio
 from panelcast.plans import stages as S
 from panelcast.plans.features import calendar_columns, model_ready
 from panelcast.sources import tables as TB
@@ -183,12 +184,12 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_price_trend(panel.repartition(ITEM), side).select(*KEY, "delta_price_lag")
 
 
-def revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = S.stored_panel(spark, data_dir)
     ratio = shop_revenue_ratio(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
     side, _ = broadcast_if_small(ratio)
     return (panel.join(side, on=[BLOCK, SHOP], how="left")
-            .select(*KEY, revenue_trend().alias("delta_revenue_lag_1")))
+            .select(*KEY, TR.revenue_trend().alias("delta_revenue_lag_1")))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
