@@ -219,3 +219,84 @@ def backtest_previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.models.baseline import backtest_previous_value as backtest
 
     return backtest(S.stored_panel(spark, data_dir))
+
+
+# Profiles and data quality -------------------------------------------------------------
+
+
+def rows_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import rows_per_shop as op
+
+    return op(TB.read_sales(spark, data_dir))
+
+
+def rows_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import rows_per_period as op
+
+    return op(TB.read_sales(spark, data_dir))
+
+
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import distinct_keys as op
+
+    return op(TB.read_sales(spark, data_dir))
+
+
+def last_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import last_period as op
+
+    return op(TB.read_sales(spark, data_dir))
+
+
+def describe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import describe
+
+    return describe(TB.read_sales(spark, data_dir))
+
+
+def approx_describe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import approx_describe
+
+    return approx_describe(TB.read_sales(spark, data_dir))
+
+
+def approx_items_per_shop_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.profile import approx_items_per_shop_month as op
+
+    return op(S.cleaned_sales(spark, data_dir))
+
+
+def repeated_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows occurring more than once; NaN is kept distinct from NULL here."""
+    from panelcast.operators.profile import repeated_rows
+
+    return repeated_rows(TB.read_sales(spark, data_dir, nan_as_null=False))
+
+
+def sales_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with its failure reason; passing rows and quarantined rows are stored apart."""
+    import logging
+
+    from panelcast.operators.validation import reason_counts, validate_sales
+    from panelcast.sources.sinks import write_parquet
+
+    validated = stage_write(validate_sales(TB.read_sales(spark, data_dir, nan_as_null=False)), "sales_validated")
+    write_parquet(validated.filter(F.col("reason").isNull()).drop("reason"), "sales_accepted")
+    write_parquet(validated.filter(F.col("reason").isNotNull()), "sales_quarantine")
+    for row in reason_counts(validated).collect():
+        logging.getLogger("panelcast").info("quarantined %s rows: %s", row["reason"], row["rows"])
+    return validated
+
+
+def requests_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.validation import validate_requests
+
+    return validate_requests(TB.read_requests(spark, data_dir), TB.read_items(spark, data_dir))
+
+
+def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelcast.operators.validation import integrity_report
+
+    return integrity_report(TB.read_sales(spark, data_dir), TB.read_requests(spark, data_dir),
+                            TB.read_items(spark, data_dir), TB.read_shops(spark, data_dir),
+                            TB.read_categories(spark, data_dir))
