@@ -300,3 +300,88 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_report(TB.read_sales(spark, data_dir), TB.read_requests(spark, data_dir),
                             TB.read_items(spark, data_dir), TB.read_shops(spark, data_dir),
                             TB.read_categories(spark, data_dir))
+
+
+# Splits and the sparse dataset -----------------------------------------------------------
+
+_SPLIT_COLUMNS = [*KEY, "split", "label"]
+
+
+def _stored_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_write(model_ready(S.stored_features(spark, data_dir)), "model_ready")
+
+
+def split_train_valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train / valid / test rows of the model-ready table, stored per split with all features."""
+    from panelcast.operators.splits import split_train_valid_test as op
+
+    stored = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_valid_test", partition_by=["split"])
+    return stored.select(*_SPLIT_COLUMNS)
+
+
+def split_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train rows (all history) and unlabelled score rows (the forecast month), stored per split."""
+    from panelcast.operators.splits import split_train_score as op
+
+    stored = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_score", partition_by=["split"])
+    return stored.select(*_SPLIT_COLUMNS)
+
+
+def _monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.monthly_price_and_sales(TB.read_sales(spark, data_dir)).checkpoint(eager=True)
+
+
+def sparse_dataset(spark: SparkSession, data_dir: str, first: int = D.SPARSE_FIRST, last: int = D.SPARSE_LAST,
+                   share: float = D.ZERO_SHARE, seed: int = D.PADDING_SEED) -> DataFrame:
+    """Raw monthly lags for observed keys in [first, last), padded to the zero share; stored."""
+    from panelcast.operators.sparse import sparse_dataset as op
+
+    rows, _, _ = op(_monthly_raw(spark, data_dir), S.items(spark, data_dir), first, last, share, seed)
+    return stage_write(rows, f"sparse_{first}_{last}")
+
+
+def sparse_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's raw price and quantity of the three previous months; stored."""
+    from panelcast.operators.sparse import scoring_set
+
+    return stage_write(scoring_set(_monthly_raw(spark, data_dir), TB.read_requests(spark, data_dir)), "scoring_set")
+
+
+def sparse_split_export(spark: SparkSession, data_dir: str, share: float = D.ZERO_SHARE,
+                        seed: int = D.PADDING_SEED) -> DataFrame:
+    """The four padded ranges and the scoring set, stored; one summary row per range."""
+    import logging
+
+    from panelcast.operators.sparse import FIRST_LAG, is_zero_or_missing, scoring_set
+    from panelcast.operators.sparse import sparse_dataset as op
+
+    log = logging.getLogger("panelcast")
+    monthly = _monthly_raw(spark, data_dir)
+    items = S.items(spark, data_dir)
+    summary = []
+    for name, first, last in D.SPARSE_RANGES:
+        rows, real, padding = op(monthly, items, first, last, share, seed)
+        stored = stage_write(rows, f"sparse_export/{name}")
+        before = stored.filter(~F.col("is_padding")).agg(F.avg(is_zero_or_missing(FIRST_LAG).cast("double"))).first()[0]
+        after = stored.agg(F.avg(is_zero_or_missing(FIRST_LAG).cast("double"))).first()[0]
+        log.info("%s: zero share of %s %.4f before padding, %.4f after", name, FIRST_LAG, before or 0.0, after or 0.0)
+        summary.append((name, real, padding))
+    stage_write(scoring_set(monthly, TB.read_requests(spark, data_dir)), "sparse_export/scoring")
+    return spark.createDataFrame(summary, "split string, real_rows bigint, padding_rows bigint")
+
+
+def zero_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-or-missing share of the first quantity lag for the sparse real rows and the scoring set."""
+    from panelcast.operators.sparse import real_rows, scoring_set, zero_share_row
+
+    monthly = _monthly_raw(spark, data_dir)
+    return zero_share_row(real_rows(monthly), "sparse").unionByName(
+        zero_share_row(scoring_set(monthly, TB.read_requests(spark, data_dir)), "scoring"))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of the sparse real rows: the three quantity lags and the clipped label."""
+    from panelcast.operators.sparse import assemble_features as op
+    from panelcast.operators.sparse import real_rows
+
+    return op(real_rows(_monthly_raw(spark, data_dir)))
