@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import defaults as D
@@ -67,42 +67,55 @@ def category_subtype(name="item_category_name") -> Column:
 
 
 # Items -----------------------------------------------------------------------
+# Item parsing chains several "replace or keep" steps. Each step is its own
+# column, so an intermediate result is computed once instead of being copied
+# into every later branch of the expression tree.
 
-def _tag(name, marker: str) -> Column:
-    """Lower-cased, normalised text after the first marker; '0' when absent."""
-    return F.coalesce(F.lower(normalise(after_first(name, marker))), F.lit(D.NO_TAG))
+def _steps(df: DataFrame, out: str, steps) -> DataFrame:
+    """Apply ``steps`` (functions of the previous column) as successive temporary columns."""
+    tmp = f"_{out}_step"
+    for i, step in enumerate(steps):
+        df = df.withColumn(tmp, step(F.col(tmp) if i else None))
+    return df.withColumnRenamed(tmp, out)
 
 
-def item_platform_tag(name="item_name") -> Column:
-    """Bracket tag: everything after the first '[', normalised, lower-cased, last character dropped."""
-    t = _tag(name, "[")
-    return F.when(t == D.NO_TAG, F.lit(D.NO_TAG)).otherwise(F.substring(t, F.lit(1), F.length(t) - 1))
+def with_item_tags(df: DataFrame, name: str = "item_name", platform_tag: str = "name_2",
+                   format_tag: str = "name_3") -> DataFrame:
+    """Bracket and parenthesis tags.
 
-
-def item_format_tag(name="item_name") -> Column:
-    """Parenthesis tag: everything after the first '(', normalised and lower-cased, not trimmed."""
-    return _tag(name, "(")
+    ``platform_tag``: everything after the first '[', normalised, lower-cased,
+    last character dropped; ``format_tag``: everything after the first '(',
+    normalised and lower-cased, not trimmed. '0' when the mark is absent.
+    """
+    df = _steps(df, platform_tag, [
+        lambda _: F.coalesce(F.lower(normalise(after_first(name, "["))), F.lit(D.NO_TAG)),
+        lambda t: F.when(t == D.NO_TAG, F.lit(D.NO_TAG)).otherwise(F.substring(t, F.lit(1), F.length(t) - 1)),
+    ])
+    return _steps(df, format_tag, [
+        lambda _: F.coalesce(F.lower(normalise(after_first(name, "("))), F.lit(D.NO_TAG)),
+    ])
 
 
 def item_name_clean(name="item_name") -> Column:
-    """Lower-case base name: text before the first '[' and '(' , normalised and stripped."""
+    """Lower-case base name: text before the first '[' and '(', normalised and stripped."""
     lowered = F.lower(as_col(name))
     base = F.substring_index(F.substring_index(lowered, "[", 1), "(", 1)
     return F.trim(normalise(base))
 
 
-def item_platform(tag="name_2", aliases=D.PLATFORM_ALIASES, folds=D.PLATFORM_FOLDS,
-                  denied=D.PLATFORM_DENY) -> Column:
+def with_item_platform(df: DataFrame, tag: str = "name_2", out: str = "platform", aliases=D.PLATFORM_ALIASES,
+                       folds=D.PLATFORM_FOLDS, denied=D.PLATFORM_DENY) -> DataFrame:
     """Canonical platform from the bracket tag.
 
     First token (or the first 8 characters after an 'xbox' token), aliases,
     empty to 'mac', spaces removed, look-alike spellings folded, deny-list to 'etc'.
     """
-    t = as_col(tag)
-    first = token(t, 1)
-    p = F.when(first == "xbox", F.substring(t, 1, D.XBOX_PREFIX_LENGTH)).otherwise(first)
-    p = recode(p, aliases)
-    p = F.when(p == "", F.lit(D.EMPTY_PLATFORM)).otherwise(p)
-    p = F.replace(p, F.lit(" "), F.lit(""))
-    p = recode(p, folds)
-    return deny_to_other(p, denied)
+    t = F.col(tag)
+    return _steps(df, out, [
+        lambda _: F.when(token(t, 1) == "xbox", F.substring(t, 1, D.XBOX_PREFIX_LENGTH)).otherwise(token(t, 1)),
+        lambda p: recode(p, aliases),
+        lambda p: F.when(p == "", F.lit(D.EMPTY_PLATFORM)).otherwise(p),
+        lambda p: F.replace(p, F.lit(" "), F.lit("")),
+        lambda p: recode(p, folds),
+        lambda p: deny_to_other(p, denied),
+    ])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast import defaults as D
 from panelcast.columns import CATEGORY, ITEM, SHOP
 from panelcast.functions import names as N
-from panelcast.operators.indexing import dense_codes
+from panelcast.operators.indexing import dense_codes, dense_codes_sized
 from panelcast.operators.joins import broadcast_if_small
 
 
@@ -27,7 +27,7 @@ def category_attributes(categories: DataFrame) -> DataFrame:
 
 
 def item_tags(items: DataFrame) -> DataFrame:
-    return items.select(ITEM, N.item_platform_tag().alias("name_2"), N.item_format_tag().alias("name_3"))
+    return N.with_item_tags(items).select(ITEM, "name_2", "name_3")
 
 
 def item_name_clean(items: DataFrame) -> DataFrame:
@@ -35,15 +35,14 @@ def item_name_clean(items: DataFrame) -> DataFrame:
 
 
 def item_platform(items: DataFrame) -> DataFrame:
-    return items.select(ITEM, N.item_platform(N.item_platform_tag()).alias("platform"))
+    return N.with_item_platform(N.with_item_tags(items)).select(ITEM, "platform")
 
 
 def _with_codes(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace each text column by its code; ``columns`` maps text column -> code column."""
     for text, code in columns.items():
-        codes = dense_codes(df, text, code)
-        side, _ = broadcast_if_small(codes)
-        df = df.join(side, on=text, how="left")
+        codes, n = dense_codes_sized(df, text, code)
+        df = df.join(F.broadcast(codes) if n <= D.BROADCAST_MAX_ROWS else codes, on=text, how="left")
     return df
 
 
@@ -62,8 +61,9 @@ def category_dimension(categories: DataFrame) -> DataFrame:
 
 def item_dimension(items: DataFrame) -> DataFrame:
     """(item_id, item_category_id, name_2, name_3): platform and format tag codes per item."""
-    tags = items.select(ITEM, CATEGORY, N.item_platform(N.item_platform_tag()).alias("_platform"),
-                        N.item_format_tag().alias("_format"))
+    tags = (N.with_item_platform(N.with_item_tags(items, platform_tag="_tag", format_tag="_format"),
+                                 tag="_tag", out="_platform")
+            .select(ITEM, CATEGORY, "_platform", "_format"))
     return _with_codes(tags, {"_platform": "name_2", "_format": "name_3"}).select(ITEM, CATEGORY, "name_2", "name_3")
 
 

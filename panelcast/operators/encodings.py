@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelcast import defaults as D
 from panelcast.columns import BLOCK, CATEGORY, ITEM, SHOP, TARGET
 from panelcast.operators.joins import broadcast_if_small
-from panelcast.operators.panel import exact_lag
+from panelcast.operators.panel import with_exact_lags
 
 # Encodings of the feature table: output prefix, grouping columns besides the block, lags.
 ENCODINGS = (
@@ -62,7 +62,7 @@ def lagged_mean_encoding(panel: DataFrame, prefix: str, group, lags, max_rows: i
     """Adds ``<prefix>_lag_<k>`` for each k, taken through the pair's own earlier rows."""
     tmp = f"_{prefix}"
     with_mean = unlagged_group_mean(panel, group, tmp, max_rows)
-    return with_mean.withColumns({f"{prefix}_lag_{k}": exact_lag(tmp, k) for k in lags}).drop(tmp)
+    return with_exact_lags(with_mean, {f"{prefix}_lag_{k}": (tmp, k) for k in lags}).drop(tmp)
 
 
 def rollup_means(enriched: DataFrame) -> DataFrame:

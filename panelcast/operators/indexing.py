@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,21 +41,27 @@ def with_sorted_index(df: DataFrame, order_cols, name: str = "row_index") -> Dat
             .drop(_PART, _POS, "_offset"))
 
 
-def dense_codes(df: DataFrame, column: str, code: str = "code") -> DataFrame:
-    """Each distinct value of ``column`` with its zero-based rank in binary (code-point) order."""
-    values = df.select(column).distinct()
-    return with_sorted_index(values, [F.col(column).asc_nulls_first()], code).select(
-        column, F.col(code).cast("int").alias(code))
+# Largest distinct-value set ranked inside one task; larger sets use the distributed index.
+SINGLE_TASK_MAX_VALUES = 1_000_000
 
 
-def encode(df: DataFrame, column: str, out: str | None = None, fit: DataFrame | None = None) -> DataFrame:
-    """Replace ``column`` by its code, fitted on the distinct values of ``fit`` (default ``df``).
+def dense_codes_sized(df: DataFrame, column: str, code: str = "code",
+                      single_task_max: int = SINGLE_TASK_MAX_VALUES) -> tuple[DataFrame, int]:
+    """(codes, n): each distinct value of ``column`` with its zero-based rank in binary (code-point) order.
 
-    The code table has one row per distinct value; it is joined back on the value.
+    The distinct set is materialised and counted once. A set of at most
+    ``single_task_max`` values is ranked by one ordered window (bounded work);
+    a larger one gets the distributed sorted index.
     """
-    out = out or column
-    codes = dense_codes(fit if fit is not None else df, column, "_code")
-    from panelcast.operators.joins import broadcast_if_small
-    side, _ = broadcast_if_small(codes)
-    return df.join(side, on=column, how="left").withColumn(out, F.col("_code")).drop("_code") if out != column \
-        else df.join(side, on=column, how="left").drop(column).withColumnRenamed("_code", column)
+    values = df.select(column).distinct().checkpoint(eager=True)
+    n = values.count()
+    if n <= single_task_max:
+        ranked = values.select(column, (F.dense_rank().over(Window.orderBy(F.col(column).asc_nulls_first())) - 1)
+                               .cast("int").alias(code))
+        return ranked, n
+    indexed = with_sorted_index(values, [F.col(column).asc_nulls_first()], code)
+    return indexed.select(column, F.col(code).cast("int").alias(code)), n
+
+
+def dense_codes(df: DataFrame, column: str, code: str = "code") -> DataFrame:
+    return dense_codes_sized(df, column, code)[0]

@@ -91,7 +91,12 @@ def grid_size_per_month(cleaned_sales: DataFrame) -> DataFrame:
 # Lags ------------------------------------------------------------------------
 
 def pair_window(pair=PAIR, period: str = BLOCK):
-    return Window.partitionBy(*pair).orderBy(period)
+    """Rows of one pair in period order.
+
+    Partitioned item first, so the sort (item, shop, block) also serves
+    windows partitioned by the item alone.
+    """
+    return Window.partitionBy(*reversed(pair)).orderBy(period)
 
 
 def exact_lag(c, k: int, pair=PAIR, period: str = BLOCK) -> Column:
@@ -111,7 +116,53 @@ def row_exists(k: int, pair=PAIR, period: str = BLOCK) -> Column:
 
 def add_lags(df: DataFrame, column: str, lags=D.LAGS, pair=PAIR, period: str = BLOCK) -> DataFrame:
     """Adds ``<column>_lag_<k>`` for each k."""
-    return df.withColumns({f"{column}_lag_{k}": exact_lag(column, k, pair, period) for k in lags})
+    return with_exact_lags(df, {f"{column}_lag_{k}": (column, k) for k in lags}, pair, period)
+
+
+_PREV = "_prev"
+
+
+def with_exact_lags(df: DataFrame, outputs: dict, pair=PAIR, period: str = BLOCK, exists: dict | None = None) -> DataFrame:
+    """Adds exact-period lags in one window pass.
+
+    ``outputs`` maps an output name to (source column, k); ``exists`` maps an
+    output name to k for a flag that the row k periods back exists. Periods
+    strictly increase within a pair, so the row exactly k periods back, if
+    any, is one of the previous k rows: the previous rows' values are fetched
+    as structs with offset frames (one per distance) and the one whose period
+    equals period - k is taken. This equals a one-row range frame but uses
+    cheap offset frames.
+    """
+    exists = exists or {}
+    depth = max([k for _, k in outputs.values()] + list(exists.values()) + [1])
+    sources = sorted({c for c, _ in outputs.values()})
+    w = pair_window(pair, period)
+    packed = F.struct(F.col(period).alias(period), *[F.col(c).alias(c) for c in sources])
+    prev = {j: f"{_PREV}{j}" for j in range(1, depth + 1)}
+    df = df.withColumns({name: F.lag(packed, j).over(w) for j, name in prev.items()})
+    target = F.col(period)
+
+    def hit(j, k):
+        return F.col(prev[j])[period] == target - k
+
+    cols = {}
+    for out, (c, k) in outputs.items():
+        expr = None
+        for j in range(1, k + 1):
+            expr = F.when(hit(j, k), F.col(prev[j])[c]) if expr is None else expr.when(hit(j, k), F.col(prev[j])[c])
+        cols[out] = expr
+    for out, k in exists.items():
+        flag = F.lit(False)
+        for j in range(1, k + 1):
+            flag = flag | F.coalesce(hit(j, k), F.lit(False))
+        cols[out] = flag
+    return df.withColumns(cols).drop(*prev.values())
+
+
+def pair_first(period: str = BLOCK, pair=PAIR) -> Column:
+    """The pair's first period, as a running minimum over the ordered pair window
+    (same window as the lags, so it needs no extra sort)."""
+    return F.min(period).over(pair_window(pair, period).rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def exact_lead(c, k: int, pair=PAIR, period: str = BLOCK) -> Column:

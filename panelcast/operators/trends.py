@@ -15,7 +15,7 @@ look ahead; ``last_block`` restricts them to a cut-off.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import defaults as D
@@ -24,61 +24,75 @@ from panelcast.functions.columns import revenue
 from panelcast.operators.panel import exact_lag, row_exists
 
 _PRICE_DEC = "decimal(14,2)"
-_ITEM_TOTAL_SUM = "_price_sum"
-_ITEM_TOTAL_N = "_price_n"
 _ITEM_MONTHS = "_price_months"
+FIRST_BLOCK = "_item_first_block"
+_DELTA = "_price_delta"
+_ZERO = "_price_delta_zero"
 
 
 def item_price_profile(cleaned: DataFrame, last_block: int | None = None,
                        history_before: int = D.FORECAST_BLOCK) -> DataFrame:
-    """One row per item: all-history decimal price sum and count, and a map block -> (sum, count).
+    """One row per item: a map block -> (delta, exactly zero) and the item's first block.
 
-    The map has at most one entry per history block.
+    delta(b, i) = (m(b, i) - a(i)) / a(i), with m the month mean and a the
+    mean over history (up to ``last_block`` when given). Means come from
+    decimal sums and counts, and "exactly zero" compares
+    sum_b * n_all = sum_all * n_b in decimals. The map has at most one entry
+    per history block; all the arithmetic runs on item-months, not panel rows.
     """
     hist = cleaned.filter(F.col(BLOCK) < history_before).select(
         BLOCK, ITEM, F.col(PRICE).cast(_PRICE_DEC).alias("_p"))
     monthly = hist.groupBy(BLOCK, ITEM).agg(F.sum("_p").alias("_s"), F.count("_p").alias("_n"))
-    base = monthly if last_block is None else monthly.filter(F.col(BLOCK) <= last_block)
-    totals = base.groupBy(ITEM).agg(F.sum("_s").alias(_ITEM_TOTAL_SUM), F.sum("_n").alias(_ITEM_TOTAL_N))
-    months = monthly.groupBy(ITEM).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(BLOCK), F.struct(F.col("_s"), F.col("_n"))))).alias(_ITEM_MONTHS))
-    return months.join(totals, on=ITEM, how="left")
-
-
-def _delta_parts(k: int) -> tuple[Column, Column]:
-    """(numerator, denominator) of d_k in exact decimals; d_k = num / den."""
-    m = F.col(_ITEM_MONTHS)[F.col(BLOCK) - k]
-    s, n = m["_s"], m["_n"].cast("decimal(20,0)")
-    a_s, a_n = F.col(_ITEM_TOTAL_SUM), F.col(_ITEM_TOTAL_N).cast("decimal(20,0)")
-    return s * a_n - a_s * n, a_s * n
-
-
-def price_delta(k: int) -> Column:
-    """d_k as a double: NULL when the pair has no row at b - k or no baseline exists."""
-    num, den = _delta_parts(k)
-    value = F.try_divide(num.cast("double"), den.cast("double"))
-    return F.when(row_exists(k), value)
+    in_base = F.lit(True) if last_block is None else F.col(BLOCK) <= last_block
+    per_item = Window.partitionBy(ITEM)
+    monthly = monthly.withColumns({
+        "_as": F.sum(F.when(in_base, F.col("_s"))).over(per_item),
+        "_an": F.sum(F.when(in_base, F.col("_n"))).over(per_item).cast("decimal(20,0)"),
+    })
+    num = F.col("_s") * F.col("_an") - F.col("_as") * F.col("_n").cast("decimal(20,0)")
+    den = F.col("_as") * F.col("_n").cast("decimal(20,0)")
+    entry = F.struct(F.try_divide(num.cast("double"), den.cast("double")).alias("d"), (num == 0).alias("z"))
+    return monthly.groupBy(ITEM).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(BLOCK), entry))).alias(_ITEM_MONTHS),
+        F.min(BLOCK).alias(FIRST_BLOCK))
+
+
+def attach_price_deltas(panel: DataFrame) -> DataFrame:
+    """Each panel row's own item-month delta and zero flag (after joining the profile)."""
+    own = F.col(_ITEM_MONTHS)[F.col(BLOCK)]
+    return panel.withColumn("_own_delta", own).withColumns({
+        _DELTA: F.col("_own_delta")["d"], _ZERO: F.col("_own_delta")["z"]}).drop("_own_delta", _ITEM_MONTHS)
+
+
+def price_lag_columns(lags=D.LAGS) -> dict:
+    """Exact-lag specifications for the deltas and flags (see ``with_exact_lags``)."""
+    out = {}
+    for k in lags:
+        out[f"_d{k}"] = (_DELTA, k)
+        out[f"_z{k}"] = (_ZERO, k)
+    return out
 
 
 def price_trend(lags=D.LAGS) -> Column:
-    """The first delta that is not exactly zero; 0 when one is missing or all are zero."""
+    """The first delta that is not exactly zero; 0 when one is missing or all are zero.
+
+    Reads the lagged columns named by ``price_lag_columns``.
+    """
     expr = None
     for k in lags:
-        num, _ = _delta_parts(k)
-        d = price_delta(k)
-        zero = num == 0
-        branch_null = d.isNull()
-        if expr is None:
-            expr = F.when(branch_null, F.lit(0.0)).when(~zero, d)
-        else:
-            expr = expr.when(branch_null, F.lit(0.0)).when(~zero, d)
+        d, z = F.col(f"_d{k}"), F.col(f"_z{k}")
+        expr = (F.when(d.isNull(), F.lit(0.0)) if expr is None else expr.when(d.isNull(), F.lit(0.0))).when(~z, d)
     return expr.otherwise(F.lit(0.0))
 
 
 def add_price_trend(panel: DataFrame, profile: DataFrame, lags=D.LAGS) -> DataFrame:
     """Adds ``delta_price_lag``; ``panel`` should be partitioned by item so the join reuses it."""
-    joined = panel.join(profile, on=ITEM, how="left")
-    return joined.withColumn("delta_price_lag", price_trend(lags)).drop(_ITEM_MONTHS, _ITEM_TOTAL_SUM, _ITEM_TOTAL_N)
+    from panelcast.operators.panel import with_exact_lags
+
+    specs = price_lag_columns(lags)
+    joined = attach_price_deltas(panel.join(profile.drop(FIRST_BLOCK), on=ITEM, how="left"))
+    return (with_exact_lags(joined, specs).withColumn("delta_price_lag", price_trend(lags))
+            .drop(_DELTA, _ZERO, *specs))
 
 
 def shop_revenue_ratio(cleaned: DataFrame, last_block: int | None = None,

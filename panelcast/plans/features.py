@@ -20,8 +20,9 @@ from panelcast.columns import BLOCK, CATEGORY, ITEM, SHOP, TARGET
 from panelcast.functions.columns import days_in_month, month_of_year
 from panelcast.operators.encodings import attach_rollup, rollup_means
 from panelcast.operators.joins import broadcast_if_small
-from panelcast.operators.panel import exact_lag
-from panelcast.operators.trends import item_price_profile, price_trend, revenue_trend, shop_revenue_ratio
+from panelcast.operators.panel import pair_first, with_exact_lags
+from panelcast.operators.trends import (FIRST_BLOCK, attach_price_deltas, item_price_profile, price_lag_columns,
+                                         price_trend, shop_revenue_ratio)
 
 DIMENSION_COLUMNS = ["shop_city", "shop_category", CATEGORY, "name_2", "name_3", "type_code", "subtype_code"]
 TARGET_LAGS = [f"{TARGET}_lag_{k}" for k in D.LAGS]
@@ -41,12 +42,22 @@ COUNT_LAG_COLUMNS = [c for c in FEATURE_COLUMNS if "_lag_" in c and "item_cnt" i
 MODEL_FEATURES = [c for c in FEATURE_COLUMNS if c not in (BLOCK, SHOP, ITEM, TARGET)]
 
 
-def calendar_columns() -> dict:
+def calendar_columns(item_first_block=None) -> dict:
+    """Month, days and ages.
+
+    The pair's first block is a running minimum over the lag window, so it
+    shares the lags' sort. ``item_first_block`` may supply the item's first
+    panel block (an item enters the panel in its first month with cleaned
+    sales, or in the forecast month when it never sold); by default a window
+    over the item finds it.
+    """
+    first_item = (F.min(BLOCK).over(Window.partitionBy(ITEM)) if item_first_block is None
+                  else F.coalesce(item_first_block, F.col(BLOCK)))
     return {
         "month": month_of_year(BLOCK),
         "days": days_in_month(month_of_year(BLOCK)),
-        "item_shop_first_sale": (F.col(BLOCK) - F.min(BLOCK).over(Window.partitionBy(SHOP, ITEM))).cast("int"),
-        "item_first_sale": (F.col(BLOCK) - F.min(BLOCK).over(Window.partitionBy(ITEM))).cast("int"),
+        "item_shop_first_sale": (F.col(BLOCK) - pair_first(BLOCK)).cast("int"),
+        "item_first_sale": (F.col(BLOCK) - first_item).cast("int"),
     }
 
 
@@ -67,26 +78,28 @@ def build_feature_table(enriched: DataFrame, cleaned_sales: DataFrame, trend_las
     p = attach_rollup(enriched.repartition(ITEM), rollup, max_rows)
     p = p.join(profile_side, on=ITEM, how="left").join(ratio_side, on=[BLOCK, SHOP], how="left")
     city_known = F.col("shop_city").isNotNull()
-    p = p.withColumns({
-        "_m_item": F.avg(TARGET).over(Window.partitionBy(ITEM, BLOCK)),
-        "_m_item_city": F.when(city_known, F.avg(TARGET).over(Window.partitionBy(ITEM, BLOCK, "shop_city"))),
-        **calendar_columns(),
-    })
-    lagged = {f"{TARGET}_lag_{k}": exact_lag(TARGET, k) for k in D.LAGS}
-    lagged.update({
-        "date_avg_item_cnt_lag_1": exact_lag("_m_month", 1),
-        **{f"date_item_avg_item_cnt_lag_{k}": exact_lag("_m_item", k) for k in D.LAGS},
-        **{f"date_shop_avg_item_cnt_lag_{k}": exact_lag("_m_shop", k) for k in D.LAGS},
-        "date_cat_avg_item_cnt_lag_1": exact_lag("_m_cat", 1),
-        "date_shop_cat_avg_item_cnt_lag_1": exact_lag("_m_shop_cat", 1),
-        "date_shop_subtype_avg_item_cnt_lag_1": exact_lag("_m_shop_subtype", 1),
-        "date_city_avg_item_cnt_lag_1": exact_lag("_m_city", 1),
-        "date_item_city_avg_item_cnt_lag_1": exact_lag("_m_item_city", 1),
-        "date_shop_item_avg_item_cnt_lag_1": exact_lag(TARGET, 1),
-        "delta_price_lag": price_trend(D.LAGS),
-        "delta_revenue_lag_1": revenue_trend(),
+    # Window steps in this order share two sorts: (item, block, city) for the
+    # item means, then (item, shop, block) for lags and ages.
+    p = p.withColumn("_m_item_city",
+                     F.when(city_known, F.avg(TARGET).over(Window.partitionBy(ITEM, BLOCK, "shop_city"))))
+    p = p.withColumn("_m_item", F.avg(TARGET).over(Window.partitionBy(ITEM, BLOCK)))
+    lags = {f"{TARGET}_lag_{k}": (TARGET, k) for k in D.LAGS}
+    lags.update({
+        "date_avg_item_cnt_lag_1": ("_m_month", 1),
+        **{f"date_item_avg_item_cnt_lag_{k}": ("_m_item", k) for k in D.LAGS},
+        **{f"date_shop_avg_item_cnt_lag_{k}": ("_m_shop", k) for k in D.LAGS},
+        "date_cat_avg_item_cnt_lag_1": ("_m_cat", 1),
+        "date_shop_cat_avg_item_cnt_lag_1": ("_m_shop_cat", 1),
+        "date_shop_subtype_avg_item_cnt_lag_1": ("_m_shop_subtype", 1),
+        "date_city_avg_item_cnt_lag_1": ("_m_city", 1),
+        "date_item_city_avg_item_cnt_lag_1": ("_m_item_city", 1),
+        "date_shop_item_avg_item_cnt_lag_1": (TARGET, 1),
+        "delta_revenue_lag_1": ("_revenue_ratio", 1),
     })
-    return p.withColumns(lagged).select(*FEATURE_COLUMNS)
+    lags.update(price_lag_columns(D.LAGS))
+    p = with_exact_lags(attach_price_deltas(p), lags)
+    p = p.withColumn("delta_price_lag", price_trend(D.LAGS))
+    return p.withColumns(calendar_columns(F.col(FIRST_BLOCK))).select(*FEATURE_COLUMNS)
 
 
 def model_ready(features: DataFrame, warmup_last_block: int = D.WARMUP_LAST_BLOCK) -> DataFrame:

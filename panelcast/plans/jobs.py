@@ -188,8 +188,8 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = S.stored_panel(spark, data_dir)
     ratio = shop_revenue_ratio(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
     side, _ = broadcast_if_small(ratio)
-    return (panel.join(side, on=[BLOCK, SHOP], how="left")
-            .select(*KEY, TR.revenue_trend().alias("delta_revenue_lag_1")))
+    joined = panel.join(side, on=[BLOCK, SHOP], how="left")
+    return P.with_exact_lags(joined, {"delta_revenue_lag_1": ("_revenue_ratio", 1)}).select(*KEY, "delta_revenue_lag_1")
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
