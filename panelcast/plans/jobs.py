@@ -385,3 +385,226 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators.sparse import real_rows
 
     return op(real_rows(_monthly_raw(spark, data_dir)))
+
+
+# Models -----------------------------------------------------------------------------------
+
+_REGISTRY = "model_registry"
+
+
+def _sparse_range(spark: SparkSession, data_dir: str, first: int, last: int, share: float = D.ZERO_SHARE,
+                  seed: int = D.PADDING_SEED) -> DataFrame:
+    from panelcast.operators.sparse import sparse_dataset as op
+
+    rows, _, _ = op(_monthly_raw(spark, data_dir), S.items(spark, data_dir), first, last, share, seed)
+    return stage_write(rows, f"sparse_{first}_{last}")
+
+
+def _training_and_scoring(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training vectors (sparse [3, 34), padded again to the scoring set's zero share) and the scoring set."""
+    from panelcast.models.forecast import repad, scoring_zero_share, sparse_training_vectors
+    from panelcast.operators.sparse import scoring_set
+
+    scoring = stage_write(scoring_set(_monthly_raw(spark, data_dir), TB.read_requests(spark, data_dir)), "scoring_set")
+    rows = _sparse_range(spark, data_dir, D.SPARSE_FIRST, D.SPARSE_LAST)
+    padded, _ = repad(rows, scoring_zero_share(scoring))
+    return stage_write(sparse_training_vectors(padded), "sparse_training_vectors"), scoring
+
+
+def _register(spark: SparkSession, name: str, model_path: str, scoring_path: str, data_dir: str,
+              train_rmse: float) -> None:
+    import time
+
+    from panelcast.session import table_path
+
+    row = [(name, model_path, scoring_path, data_dir, float(train_rmse), time.time_ns())]
+    (spark.createDataFrame(row, "model string, model_path string, scoring_path string, data_dir string, "
+                                "train_rmse double, created_ns bigint")
+     .write.mode("append").parquet(table_path(spark, _REGISTRY)))
+
+
+def _latest_model(spark: SparkSession, name: str, data_dir: str):
+    from pyspark.errors import AnalysisException
+
+    from panelcast.session import table_path
+
+    try:
+        reg = spark.read.parquet(table_path(spark, _REGISTRY))
+    except AnalysisException:
+        return None
+    return (reg.filter((F.col("model") == name) & (F.col("data_dir") == data_dir))
+            .orderBy(F.desc("created_ns")).limit(1).first())
+
+
+def _scoring_path(scoring: DataFrame) -> str:
+    return scoring.inputFiles()[0].rsplit("/", 1)[0]
+
+
+def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on the sparse quantity lags; logs training RMSE, stores model and submission."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, forecast_requests
+    from panelcast.sources.sinks import new_run_path, submission_write
+
+    train, scoring = _training_and_scoring(spark, data_dir)
+    model, train_rmse = fit_and_report(R.gbt_regressor(), train, "gbt")
+    path = new_run_path(spark, "models/gbt")
+    model.write().save(path)
+    _register(spark, "gbt", path, _scoring_path(scoring), data_dir, train_rmse)
+    out = stage_write(forecast_requests(model, scoring), "forecast_gbt")
+    submission_write(out, "submission_gbt")
+    return out
+
+
+def score_requests_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the latest stored boosted-tree model in a fresh session and score the requests again.
+
+    When no model was stored for these tables yet, one is fitted and stored first.
+    """
+    from pyspark.ml.regression import GBTRegressionModel
+
+    from panelcast.models.forecast import forecast_requests
+    from panelcast.sources.sinks import submission_write
+
+    entry = _latest_model(spark, "gbt", data_dir)
+    if entry is None:
+        gbt_forecast(spark, data_dir)
+        entry = _latest_model(spark, "gbt", data_dir)
+    fresh = spark.newSession()
+    model = GBTRegressionModel.load(entry["model_path"])
+    out = stage_write(forecast_requests(model, fresh.read.parquet(entry["scoring_path"])), "forecast_gbt_reloaded")
+    submission_write(out, "submission_gbt_reloaded")
+    return out
+
+
+def _linear_job(spark: SparkSession, data_dir: str, name: str, make_estimator) -> DataFrame:
+    import json
+
+    from panelcast.models.forecast import fit_and_report, forecast_requests, linear_coefficients
+    from panelcast.sources.sinks import submission_write
+
+    train, scoring = _training_and_scoring(spark, data_dir)
+    model, train_rmse = fit_and_report(make_estimator(train), train, name)
+    intercept, coefs = linear_coefficients(model)
+    import logging
+
+    logging.getLogger("panelcast").info("%s intercept %r coefficients %s", name, intercept, json.dumps(coefs))
+    stage_write(spark.createDataFrame([(name, intercept, coefs, train_rmse)],
+                                      "model string, intercept double, coefficients array<double>, train_rmse double"),
+                f"metrics_{name}")
+    out = stage_write(forecast_requests(model, scoring), f"forecast_{name}")
+    submission_write(out, f"submission_{name}")
+    return out
+
+
+def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares with an intercept on the sparse quantity lags; stores coefficients and submission."""
+    from panelcast.models.regression import least_squares
+
+    return _linear_job(spark, data_dir, "linear", lambda train: least_squares())
+
+
+def ridge_forecast(spark: SparkSession, data_dir: str, alpha: float = D.RIDGE_ALPHA) -> DataFrame:
+    """Ridge with penalty ``alpha`` on the sparse quantity lags; stores coefficients and submission."""
+    from panelcast.models.regression import ridge
+
+    return _linear_job(spark, data_dir, "ridge", lambda train: ridge(train, alpha))
+
+
+def ensemble_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the clipped linear and boosted-tree forecasts fitted on the same rows; both components stored."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, forecast_requests
+    from panelcast.sources.sinks import submission_write
+
+    train, scoring = _training_and_scoring(spark, data_dir)
+    lin, _ = fit_and_report(R.least_squares(), train, "linear")
+    gbt, _ = fit_and_report(R.gbt_regressor(), train, "gbt")
+    parts = (forecast_requests(lin, scoring).withColumnRenamed(TARGET, "linear")
+             .join(forecast_requests(gbt, scoring).withColumnRenamed(TARGET, "boosted"), on="ID", how="inner"))
+    parts = stage_write(parts.withColumn(TARGET, (F.col("linear") + F.col("boosted")) / 2.0), "forecast_components")
+    out = parts.select("ID", TARGET)
+    submission_write(out, "submission_ensemble")
+    return out
+
+
+def stacked_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and boosted trees fitted on the 'train' range, blended by least squares fitted on the
+    'valid' range, then refitted on all training months to forecast the requests."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, repad, scoring_vectors, sparse_training_vectors, \
+        scoring_zero_share
+    from panelcast.sources.sinks import submission_write
+
+    train_rows = _sparse_range(spark, data_dir, 3, 23)
+    valid_rows = _sparse_range(spark, data_dir, 23, 33)
+    train = stage_write(sparse_training_vectors(train_rows), "stack_train")
+    valid = stage_write(sparse_training_vectors(valid_rows), "stack_valid")
+    lin, _ = fit_and_report(R.least_squares(), train, "stack linear")
+    gbt, _ = fit_and_report(R.gbt_regressor(), train, "stack gbt")
+
+    def level_one(rows, keep):
+        a = R.predict_clipped(lin, rows, keep=keep).withColumnRenamed(R.PREDICTION, "p_linear")
+        b = R.predict_clipped(gbt, rows, keep=keep).select(*keep, F.col(R.PREDICTION).alias("p_boosted"))
+        return a.join(b, on=list(keep), how="inner")
+
+    valid_idx = valid.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    blend_rows = R.assemble(level_one(valid_idx, ["_row"]), ["p_linear", "p_boosted"], R.LABEL)
+    blender, _ = fit_and_report(R.least_squares(), blend_rows, "stack blender")
+
+    final, scoring = _training_and_scoring(spark, data_dir)
+    lin, _ = fit_and_report(R.least_squares(), final, "final linear")
+    gbt, _ = fit_and_report(R.gbt_regressor(), final, "final gbt")
+    base = level_one(scoring_vectors(scoring), ["ID"])
+    out = R.predict_clipped(blender, R.assemble(base, ["p_linear", "p_boosted"], keep=["ID"]), keep=["ID"])
+    out = stage_write(out.select("ID", F.col(R.PREDICTION).alias(TARGET)), "forecast_stacked")
+    submission_write(out, "submission_stacked")
+    return out
+
+
+def gbt_tuning_time_split(spark: SparkSession, data_dir: str, depths=(3, 5), trees=(50, 100)) -> DataFrame:
+    """Boosted-tree settings scored on the 'valid' range after fitting on 'train'; the best is refitted on
+    'final_train' and forecasts the requests."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, forecast_requests, sparse_training_vectors
+    from panelcast.operators.sparse import scoring_set
+    from panelcast.sources.sinks import submission_write
+
+    train = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, 3, 23)), "tune_train")
+    valid = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, 23, 33)), "tune_valid")
+    results = []
+    for depth in depths:
+        for n in trees:
+            model, _ = fit_and_report(R.gbt_regressor(trees=n, depth=depth), train, f"gbt depth {depth} trees {n}")
+            results.append((depth, n, R.rmse_value(R.predict_clipped(model, valid))))
+    best = min(results, key=lambda r: (r[2], r[0], r[1]))
+    final = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, 3, 34)), "tune_final")
+    model, _ = fit_and_report(R.gbt_regressor(trees=best[1], depth=best[0]), final, "gbt tuned")
+    scoring = scoring_set(_monthly_raw(spark, data_dir), TB.read_requests(spark, data_dir))
+    submission_write(stage_write(forecast_requests(model, scoring), "forecast_gbt_tuned"), "submission_gbt_tuned")
+    rows = [(d, n, r, (d, n) == (best[0], best[1])) for d, n, r in results]
+    return spark.createDataFrame(rows, "max_depth int, num_trees int, valid_rmse double, chosen boolean")
+
+
+def _dense_backtest(spark: SparkSession, data_dir: str, estimator, name: str) -> DataFrame:
+    from panelcast.models.forecast import dense_backtest
+    from panelcast.operators.splits import split_train_valid_test as op
+    from panelcast.plans.features import MODEL_FEATURES
+
+    splits = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_valid_test", partition_by=["split"])
+    out, _ = dense_backtest(estimator, splits, MODEL_FEATURES)
+    return stage_write(out, f"backtest_{name}")
+
+
+def dense_gbt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on the dense table's training months; RMSE per split."""
+    from panelcast.models.regression import gbt_regressor
+
+    return _dense_backtest(spark, data_dir, gbt_regressor(), "dense_gbt")
+
+
+def linear_dense_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares on the dense table's training months; RMSE per split."""
+    from panelcast.models.regression import least_squares
+
+    return _dense_backtest(spark, data_dir, least_squares(), "dense_linear")
