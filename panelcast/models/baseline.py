@@ -38,3 +38,19 @@ LEFT JOIN (SELECT shop_id, item_id, SUM(CASE WHEN isnan(item_cnt_day) THEN NULL
            FROM sales_train WHERE date_block_num = 33 GROUP BY 1, 2) m
   ON m.shop_id = r.shop_id AND m.item_id = r.item_id
 """
+
+
+def _backtest_sql() -> str:
+    from panelcast.operators.panel import _PANEL_CTE
+
+    return _PANEL_CTE + """
+SELECT p.date_block_num, COUNT(*) AS rows,
+       SQRT(AVG(POWER(p.item_cnt_month - COALESCE(q.item_cnt_month, 0.0), 2))) AS rmse
+FROM panel p
+LEFT JOIN panel q ON q.shop_id = p.shop_id AND q.item_id = p.item_id AND q.date_block_num = p.date_block_num - 1
+WHERE p.date_block_num BETWEEN 1 AND 33
+GROUP BY 1
+"""
+
+
+BACKTEST_PREVIOUS_VALUE_SQL = _backtest_sql()

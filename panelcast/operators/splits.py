@@ -25,3 +25,25 @@ def split_train_score(model_ready: DataFrame, forecast_block: int = D.FORECAST_B
         "split": F.when(is_score, "score").otherwise("train"),
         "label": F.when(~is_score, F.col(TARGET)),
     })
+
+
+def _splits_sql() -> tuple[str, str]:
+    from panelcast.plans.features import MODEL_READY_TABLE_SQL
+
+    tvt = f"""
+SELECT date_block_num, shop_id, item_id,
+       CASE WHEN date_block_num < 32 THEN 'train' WHEN date_block_num = 32 THEN 'valid' ELSE 'test' END AS split,
+       item_cnt_month AS label
+FROM ({MODEL_READY_TABLE_SQL}) WHERE date_block_num <= 33
+"""
+    ts = f"""
+SELECT date_block_num, shop_id, item_id,
+       CASE WHEN date_block_num = 34 THEN 'score' ELSE 'train' END AS split,
+       CASE WHEN date_block_num = 34 THEN NULL ELSE item_cnt_month END AS label
+FROM ({MODEL_READY_TABLE_SQL})
+"""
+    return tvt, ts
+
+
+# Oracles in DuckDB SQL over the raw tables.
+SPLIT_TRAIN_VALID_TEST_SQL, SPLIT_TRAIN_SCORE_SQL = _splits_sql()

@@ -608,3 +608,56 @@ def linear_dense_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.models.regression import least_squares
 
     return _dense_backtest(spark, data_dir, least_squares(), "dense_linear")
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from panelcast.sources.sinks import new_run_path
+
+    run = new_run_path(spark, f"streams/{name}")
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def streaming_clean_sales_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the sales feed as a stream into an append-only table; returns the table."""
+    from panelcast.streaming.sales_stream import stream_clean_sales
+
+    sink, checkpoint = _stream_paths(spark, "clean_sales")
+    stream_clean_sales(spark, TB.table_pattern(data_dir, "sales"), sink, checkpoint)
+    return spark.read.schema(TB.SALES_SCHEMA).parquet(sink)
+
+
+def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned monthly totals per (block, shop, item) maintained from the sales feed."""
+    from panelcast.streaming.sales_stream import current_totals, stream_monthly_totals
+
+    log, checkpoint = _stream_paths(spark, "monthly_sales")
+    stream_monthly_totals(spark, TB.table_pattern(data_dir, "sales"), log, checkpoint)
+    return current_totals(spark, log, KEY, TARGET)
+
+
+def streaming_shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop revenue per month maintained from the sales feed."""
+    from panelcast.streaming.sales_stream import current_totals, stream_shop_month_revenue
+
+    log, checkpoint = _stream_paths(spark, "shop_month_revenue")
+    stream_shop_month_revenue(spark, TB.table_pattern(data_dir, "sales"), log, checkpoint)
+    return current_totals(spark, log, (BLOCK, SHOP), "shop_month_revenue")
+
+
+# Oracle in DuckDB SQL: the row counts of the five stage-one tables.
+def _preprocess_stage_sql() -> str:
+    from panelcast.operators.clean import CLEAN_SALES_SQL
+
+    return f"""
+SELECT 'sales' AS output_table, COUNT(*) AS row_count FROM ({CLEAN_SALES_SQL})
+UNION ALL SELECT 'requests', COUNT(*) FROM forecast_requests
+UNION ALL SELECT 'shops', COUNT(*) FROM (SELECT DISTINCT * FROM shops)
+UNION ALL SELECT 'categories', COUNT(*) FROM (SELECT DISTINCT * FROM item_categories)
+UNION ALL SELECT 'items', COUNT(*) FROM (SELECT DISTINCT * FROM item_catalog)
+"""
+
+
+PREPROCESS_STAGE_SQL = _preprocess_stage_sql()

@@ -43,7 +43,8 @@ def write_csv(df: DataFrame, table: str, root: str | None = None, order_by=None,
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
-     .option("encoding", "UTF-8").option("emptyValue", "").csv(path))
+     .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 

@@ -54,6 +54,14 @@ def table_location(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{TABLES[table][0]}.parquet"
 
 
+def table_pattern(data_dir: str, table: str) -> str:
+    """A glob matching exactly the table's file or folder.
+
+    File stream sources need a folder or a pattern, not a single file path.
+    """
+    return f"{data_dir.rstrip('/')}/{TABLES[table][0]}.[p]arquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     name, schema = TABLES[table]
     return spark.read.schema(schema).parquet(table_location(data_dir, table))
