@@ -70,23 +70,20 @@ def rollup_means(enriched: DataFrame) -> DataFrame:
 
     One row per (block, shop, category) present in the panel, carrying the
     month, shop, category, shop-category, shop-subtype and city means. Its size
-    is bounded by blocks x shops x categories, whatever the number of items.
+    is bounded by blocks x shops x categories, whatever the number of items,
+    so the means are windows over this small checkpointed table.
     """
     base = (enriched.groupBy(*_ROLLUP_KEYS).agg(F.sum(TARGET).alias("_s"), F.count(F.lit(1)).alias("_n"))
             .checkpoint(eager=True))
 
-    def mean_over(group, name):
-        g = base.filter(_group_present(group)).groupBy(BLOCK, *group).agg(
-            (F.sum("_s") / F.sum("_n")).alias(name))
-        return g
-
-    out = base.select(*_ROLLUP_KEYS)
-    for name, group in (("_m_month", ()), ("_m_shop", (SHOP,)), ("_m_cat", (CATEGORY,)),
-                        ("_m_shop_cat", (SHOP, CATEGORY)), ("_m_shop_subtype", (SHOP, "subtype_code")),
-                        ("_m_city", ("shop_city",))):
-        out = out.join(mean_over(group, name), on=[BLOCK, *group], how="left")
-    return out.select(BLOCK, SHOP, CATEGORY, "_m_month", "_m_shop", "_m_cat", "_m_shop_cat",
-                      "_m_shop_subtype", "_m_city")
+    def mean_over(group):
+        w = Window.partitionBy(BLOCK, *group)
+        return F.when(_group_present(group), F.sum("_s").over(w) / F.sum("_n").over(w))
+
+    return base.select(BLOCK, SHOP, CATEGORY, *[
+        mean_over(group).alias(name) for name, group in (
+            ("_m_month", ()), ("_m_shop", (SHOP,)), ("_m_cat", (CATEGORY,)), ("_m_shop_cat", (SHOP, CATEGORY)),
+            ("_m_shop_subtype", (SHOP, "subtype_code")), ("_m_city", ("shop_city",)))])
 
 
 def attach_rollup(enriched: DataFrame, rollup: DataFrame, max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:

@@ -28,12 +28,24 @@ def shop_months(monthly: DataFrame) -> DataFrame:
     return monthly.select(BLOCK, SHOP).distinct()
 
 
+def grid_partitions(df: DataFrame) -> int:
+    """Partitions for the rows that generate the grid.
+
+    The grid is about #shops times larger than its generating rows, so the
+    count follows the session's shuffle setting rather than the (small) input
+    size that adaptive execution would coalesce to.
+    """
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def item_months(monthly: DataFrame) -> DataFrame:
     """One row per (block, item) with the map shop -> monthly total.
 
-    The map holds at most one entry per shop active in the block.
+    The map holds at most one entry per shop active in the block. The rows are
+    hash-partitioned explicitly (see ``grid_partitions``).
     """
-    return monthly.groupBy(BLOCK, ITEM).agg(
+    return monthly.repartition(grid_partitions(monthly), BLOCK, ITEM).groupBy(BLOCK, ITEM).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(SHOP), F.col(TARGET)))).alias(_SOLD))
 
 
@@ -53,8 +65,8 @@ def _cross_per_block(items: DataFrame, shops: DataFrame, max_rows: int, salt_buc
 
 def period_grid(monthly: DataFrame, max_rows: int = D.BROADCAST_MAX_ROWS, salt_buckets: int = 64) -> DataFrame:
     """(block, shop, item) for every shop and item active in the block."""
-    return _cross_per_block(monthly.select(BLOCK, ITEM).distinct(), shop_months(monthly),
-                            max_rows, salt_buckets).select(*KEY)
+    items = monthly.select(BLOCK, ITEM).repartition(grid_partitions(monthly), BLOCK, ITEM).distinct()
+    return _cross_per_block(items, shop_months(monthly), max_rows, salt_buckets).select(*KEY)
 
 
 def dense_history(monthly: DataFrame, max_rows: int = D.BROADCAST_MAX_ROWS, salt_buckets: int = 64,

@@ -24,21 +24,20 @@ from panelcast.functions.columns import revenue
 from panelcast.operators.panel import exact_lag, row_exists
 
 _PRICE_DEC = "decimal(14,2)"
-_ITEM_MONTHS = "_price_months"
 FIRST_BLOCK = "_item_first_block"
 _DELTA = "_price_delta"
 _ZERO = "_price_delta_zero"
 
 
-def item_price_profile(cleaned: DataFrame, last_block: int | None = None,
-                       history_before: int = D.FORECAST_BLOCK) -> DataFrame:
-    """One row per item: a map block -> (delta, exactly zero) and the item's first block.
+def item_month_deltas(cleaned: DataFrame, last_block: int | None = None,
+                      history_before: int = D.FORECAST_BLOCK) -> DataFrame:
+    """(block, item, delta, exactly zero) for every item-month with cleaned sales.
 
     delta(b, i) = (m(b, i) - a(i)) / a(i), with m the month mean and a the
     mean over history (up to ``last_block`` when given). Means come from
     decimal sums and counts, and "exactly zero" compares
-    sum_b * n_all = sum_all * n_b in decimals. The map has at most one entry
-    per history block; all the arithmetic runs on item-months, not panel rows.
+    sum_b * n_all = sum_all * n_b in decimals. The arithmetic runs on
+    item-months, not on panel rows.
     """
     hist = cleaned.filter(F.col(BLOCK) < history_before).select(
         BLOCK, ITEM, F.col(PRICE).cast(_PRICE_DEC).alias("_p"))
@@ -51,17 +50,19 @@ def item_price_profile(cleaned: DataFrame, last_block: int | None = None,
     })
     num = F.col("_s") * F.col("_an") - F.col("_as") * F.col("_n").cast("decimal(20,0)")
     den = F.col("_as") * F.col("_n").cast("decimal(20,0)")
-    entry = F.struct(F.try_divide(num.cast("double"), den.cast("double")).alias("d"), (num == 0).alias("z"))
-    return monthly.groupBy(ITEM).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(BLOCK), entry))).alias(_ITEM_MONTHS),
-        F.min(BLOCK).alias(FIRST_BLOCK))
+    return monthly.select(BLOCK, ITEM, F.try_divide(num.cast("double"), den.cast("double")).alias(_DELTA),
+                          (num == 0).alias(_ZERO))
+
+
+def item_first_blocks(deltas: DataFrame) -> DataFrame:
+    """(item, first history block with cleaned sales)."""
+    return deltas.groupBy(ITEM).agg(F.min(BLOCK).alias(FIRST_BLOCK))
 
 
-def attach_price_deltas(panel: DataFrame) -> DataFrame:
-    """Each panel row's own item-month delta and zero flag (after joining the profile)."""
-    own = F.col(_ITEM_MONTHS)[F.col(BLOCK)]
-    return panel.withColumn("_own_delta", own).withColumns({
-        _DELTA: F.col("_own_delta")["d"], _ZERO: F.col("_own_delta")["z"]}).drop("_own_delta", _ITEM_MONTHS)
+def shifted_deltas(deltas: DataFrame, k: int) -> DataFrame:
+    """Deltas moved k blocks later, renamed ``_d{k}``/``_z{k}``: joined on (block, item) they give d(b - k)."""
+    return deltas.select((F.col(BLOCK) + k).alias(BLOCK), ITEM, F.col(_DELTA).alias(f"_d{k}"),
+                         F.col(_ZERO).alias(f"_z{k}"))
 
 
 def price_lag_columns(lags=D.LAGS) -> dict:
@@ -85,12 +86,12 @@ def price_trend(lags=D.LAGS) -> Column:
     return expr.otherwise(F.lit(0.0))
 
 
-def add_price_trend(panel: DataFrame, profile: DataFrame, lags=D.LAGS) -> DataFrame:
-    """Adds ``delta_price_lag``; ``panel`` should be partitioned by item so the join reuses it."""
+def add_price_trend(panel: DataFrame, deltas: DataFrame, lags=D.LAGS) -> DataFrame:
+    """Adds ``delta_price_lag``: each row's own item-month delta, lagged through the pair."""
     from panelcast.operators.panel import with_exact_lags
 
     specs = price_lag_columns(lags)
-    joined = attach_price_deltas(panel.join(profile.drop(FIRST_BLOCK), on=ITEM, how="left"))
+    joined = panel.join(deltas, on=[BLOCK, ITEM], how="left")
     return (with_exact_lags(joined, specs).withColumn("delta_price_lag", price_trend(lags))
             .drop(_DELTA, _ZERO, *specs))
 

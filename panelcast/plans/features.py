@@ -21,7 +21,8 @@ from panelcast.functions.columns import days_in_month, month_of_year
 from panelcast.operators.encodings import attach_rollup, rollup_means
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.panel import pair_first, with_exact_lags
-from panelcast.operators.trends import (FIRST_BLOCK, attach_price_deltas, item_price_profile, price_lag_columns,
+from panelcast.operators.panel import grid_partitions
+from panelcast.operators.trends import (FIRST_BLOCK, item_first_blocks, item_month_deltas, price_lag_columns,
                                          price_trend, shop_revenue_ratio)
 
 DIMENSION_COLUMNS = ["shop_city", "shop_category", CATEGORY, "name_2", "name_3", "type_code", "subtype_code"]
@@ -70,16 +71,18 @@ def build_feature_table(enriched: DataFrame, cleaned_sales: DataFrame, trend_las
     ``trend_last_block`` cuts them).
     """
     rollup = rollup_means(enriched)
-    profile = item_price_profile(cleaned_sales, trend_last_block).checkpoint(eager=True)
-    profile_side, _ = broadcast_if_small(profile, max_rows)
+    deltas = item_month_deltas(cleaned_sales, trend_last_block).checkpoint(eager=True)
+    deltas_side, _ = broadcast_if_small(deltas, max_rows)
+    firsts_side, _ = broadcast_if_small(item_first_blocks(deltas).checkpoint(eager=True), max_rows)
     ratio = shop_revenue_ratio(cleaned_sales, trend_last_block).checkpoint(eager=True)
     ratio_side, _ = broadcast_if_small(ratio, max_rows)
 
-    p = attach_rollup(enriched.repartition(ITEM), rollup, max_rows)
-    p = p.join(profile_side, on=ITEM, how="left").join(ratio_side, on=[BLOCK, SHOP], how="left")
+    p = attach_rollup(enriched.repartition(grid_partitions(enriched), ITEM), rollup, max_rows)
+    p = (p.join(deltas_side, on=[BLOCK, ITEM], how="left").join(firsts_side, on=ITEM, how="left")
+         .join(ratio_side, on=[BLOCK, SHOP], how="left"))
     city_known = F.col("shop_city").isNotNull()
-    # Window steps in this order share two sorts: (item, block, city) for the
-    # item means, then (item, shop, block) for lags and ages.
+    # Item means are windows over (item, block[, city]); lags and ages share
+    # one ordered window over (item, shop, block). All reuse the item exchange.
     p = p.withColumn("_m_item_city",
                      F.when(city_known, F.avg(TARGET).over(Window.partitionBy(ITEM, BLOCK, "shop_city"))))
     p = p.withColumn("_m_item", F.avg(TARGET).over(Window.partitionBy(ITEM, BLOCK)))
@@ -97,7 +100,7 @@ def build_feature_table(enriched: DataFrame, cleaned_sales: DataFrame, trend_las
         "delta_revenue_lag_1": ("_revenue_ratio", 1),
     })
     lags.update(price_lag_columns(D.LAGS))
-    p = with_exact_lags(attach_price_deltas(p), lags)
+    p = with_exact_lags(p, lags)
     p = p.withColumn("delta_price_lag", price_trend(D.LAGS))
     return p.withColumns(calendar_columns(F.col(FIRST_BLOCK))).select(*FEATURE_COLUMNS)
 

@@ -15,7 +15,7 @@ from panelcast.operators import panel as P
 from panelcast.operators.encodings import ENCODINGS, lagged_mean_encoding
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators import trends as TR
-from panelcast.operators.trends import add_price_trend, item_price_profile, shop_revenue_ratio
+from panelcast.operators.trends import add_price_trend, item_month_deltas, shop_revenue_ratio
 from panelcast.plans import stages as S
 from panelcast.plans.features import calendar_columns, model_ready
 from panelcast.sources import tables as TB
@@ -179,8 +179,8 @@ mean_enc_shop_item = _mean_encoding("date_shop_item_avg_item_cnt")
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = S.stored_panel(spark, data_dir)
-    profile = item_price_profile(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
-    side, _ = broadcast_if_small(profile)
+    deltas = item_month_deltas(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
+    side, _ = broadcast_if_small(deltas)
     return add_price_trend(panel.repartition(ITEM), side).select(*KEY, "delta_price_lag")
 
 

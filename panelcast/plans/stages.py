@@ -46,22 +46,26 @@ def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
             DIM.category_dimension(categories(spark, data_dir)).checkpoint(eager=True))
 
 
-def stored_panel(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK,
-                 root: str | None = None) -> DataFrame:
-    """The dense panel written once and read back.
+def panel_plan(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK) -> DataFrame:
+    """The dense panel as a plan (not stored).
 
     With ``last_history_block`` below the last month, later sales are ignored
     and the next block plays the forecast month.
     """
-    forecast_block = last_history_block + 1
-    panel = full_panel(cleaned_sales(spark, data_dir, last_history_block), cleaned_requests(spark, data_dir),
-                       forecast_block)
-    return stage_write(panel, "panel", root)
+    return full_panel(cleaned_sales(spark, data_dir, last_history_block), cleaned_requests(spark, data_dir),
+                      last_history_block + 1)
+
+
+def stored_panel(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK,
+                 root: str | None = None) -> DataFrame:
+    """The dense panel written once and read back."""
+    return stage_write(panel_plan(spark, data_dir, last_history_block), "panel", root)
 
 
 def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None,
-                          root: str | None = None) -> DataFrame:
-    panel = panel if panel is not None else stored_panel(spark, data_dir, root=root)
+                          root: str | None = None, last_history_block: int = D.LAST_HISTORY_BLOCK) -> DataFrame:
+    """Panel rows with their dimension codes, stored; the panel plan is built here unless given."""
+    panel = panel if panel is not None else panel_plan(spark, data_dir, last_history_block)
     shop_dim, item_dim, cat_dim = dimensions(spark, data_dir)
     enriched = DIM.enrich_dimensions(panel, shop_dim, item_dim, cat_dim).select(
         *panel.columns, "shop_city", "shop_category", "item_category_id", "name_2", "name_3",
@@ -71,7 +75,6 @@ def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame |
 
 def stored_features(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK,
                     root: str | None = None) -> DataFrame:
-    panel = stored_panel(spark, data_dir, last_history_block, root)
-    enriched = stored_enriched_panel(spark, data_dir, panel, root)
+    enriched = stored_enriched_panel(spark, data_dir, root=root, last_history_block=last_history_block)
     features = build_feature_table(enriched, cleaned_sales(spark, data_dir, last_history_block))
     return stage_write(features, "features", root)
