@@ -604,10 +604,25 @@ def dense_gbt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_dense_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least squares on the dense table's training months; RMSE per split."""
-    from panelcast.models.regression import least_squares
+    """Least squares on the dense table's training months; RMSE per split.
+
+    Solved from distributed normal equations with a minimum-norm solve, since
+    collinear dense features make the design singular.
+    """
+    import logging
 
-    return _dense_backtest(spark, data_dir, least_squares(), "dense_linear")
+    from panelcast.functions.columns import clip
+    from panelcast.models.normal_equations import fit_least_squares
+    from panelcast.operators.splits import split_train_valid_test as op
+    from panelcast.plans.features import MODEL_FEATURES
+
+    splits = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_valid_test", partition_by=["split"])
+    fit = fit_least_squares(splits.filter(F.col("split") == "train"), MODEL_FEATURES, "label")
+    logging.getLogger("panelcast").info("dense linear intercept %r coefficients %s", fit.intercept, fit.coefficients)
+    scored = splits.select("split", F.col("label"), clip(fit.prediction()).alias("_p"))
+    out = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
+                                      F.sqrt(F.avg(F.pow(F.col("label") - F.col("_p"), 2))).alias("rmse"))
+    return stage_write(out, "backtest_dense_linear")
 
 
 # Streaming ---------------------------------------------------------------------------------
