@@ -67,7 +67,8 @@ def padding_rows(real: DataFrame, count: int, n: int, seed: int = D.PADDING_SEED
     """
     spark = real.sparkSession
     keyed = with_sorted_index(real.select(BLOCK, SHOP, ITEM), [BLOCK, SHOP, ITEM], "_idx")
-    draws = spark.range(count).select(
+    slices = max(spark.sparkContext.defaultParallelism, count // 1_000_000 + 1)
+    draws = spark.range(0, count, 1, slices).select(
         F.pmod(F.xxhash64(F.lit(seed), F.lit("shop"), F.col("id")), F.lit(n)).alias("_si"),
         F.pmod(F.xxhash64(F.lit(seed), F.lit("item"), F.col("id")), F.lit(n)).alias("_ii"))
     shops = keyed.select(F.col("_idx").alias("_si"), SHOP)
