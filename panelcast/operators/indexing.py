@@ -49,11 +49,11 @@ def dense_codes_sized(df: DataFrame, column: str, code: str = "code",
                       single_task_max: int = SINGLE_TASK_MAX_VALUES) -> tuple[DataFrame, int]:
     """(codes, n): each distinct value of ``column`` with its zero-based rank in binary (code-point) order.
 
-    The distinct set is materialised and counted once. A set of at most
-    ``single_task_max`` values is ranked by one ordered window (bounded work);
-    a larger one gets the distributed sorted index.
+    The distinct set is counted first. A set of at most ``single_task_max``
+    values is ranked by one ordered window (bounded work); a larger one gets
+    the distributed sorted index, which materialises its input itself.
     """
-    values = df.select(column).distinct().checkpoint(eager=True)
+    values = df.select(column).distinct()
     n = values.count()
     if n <= single_task_max:
         ranked = values.select(column, (F.dense_rank().over(Window.orderBy(F.col(column).asc_nulls_first())) - 1)
