@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus
-from panelcast.llm.tokens import WordEncoder, tokenizer_file
+from panelcast.llm.tokens import tokenizer_file, word_encoder
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -100,7 +100,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = WINDOW,
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, tokens = WordEncoder(tokenizer_path), [], 0
+        encoder, held, tokens = word_encoder(tokenizer_path), [], 0
         sequence = TaskContext.get().partitionId() << SEQUENCE_BITS
 
         def flush() -> Iterator[pa.RecordBatch]:
