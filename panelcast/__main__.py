@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from panelcast.plans import jobs
 from panelcast.session import build_session, workspace
@@ -27,6 +28,8 @@ def main(argv=None) -> None:
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
     spark = build_session(args.master, args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     result.show(args.show, truncate=False)

@@ -68,7 +68,8 @@ SPARSE_LAST = 34
 ZERO_SHARE = 0.866
 PADDING_SEED = 42
 # Half-open block ranges of the sparse dataset exports.
-SPARSE_RANGES = (("train", 3, 23), ("valid", 23, 33), ("test", 33, 34), ("final_train", 3, 34))
+# The dataset starts at SPARSE_FIRST; the other bounds count back from the forecast month.
+SPARSE_RANGES = (("train", None, 11), ("valid", 11, 1), ("test", 1, 0), ("final_train", None, 0))
 
 # Boosted trees: 100 trees of depth 3 at learning rate 0.1 with squared loss.
 GBT_TREES = 100

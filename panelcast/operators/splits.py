@@ -15,7 +15,7 @@ def split_train_valid_test(model_ready: DataFrame, valid_block: int = D.VALID_BL
     b = F.col(BLOCK)
     split = F.when(b < valid_block, "train").when(b == valid_block, "valid").when(b == test_block, "test")
     return (model_ready.filter(b <= test_block)
-            .withColumns({"split": split, "label": F.col(TARGET)}))
+            .withColumns({"split": split, "label": F.col(TARGET)}).drop(TARGET))
 
 
 def split_train_score(model_ready: DataFrame, forecast_block: int = D.FORECAST_BLOCK) -> DataFrame:
@@ -24,7 +24,7 @@ def split_train_score(model_ready: DataFrame, forecast_block: int = D.FORECAST_B
     return model_ready.withColumns({
         "split": F.when(is_score, "score").otherwise("train"),
         "label": F.when(~is_score, F.col(TARGET)),
-    })
+    }).drop(TARGET)
 
 
 def _splits_sql() -> tuple[str, str]:

@@ -30,7 +30,7 @@ _ZERO = "_price_delta_zero"
 
 
 def item_month_deltas(cleaned: DataFrame, last_block: int | None = None,
-                      history_before: int = D.FORECAST_BLOCK) -> DataFrame:
+                      history_before: int | None = None) -> DataFrame:
     """(block, item, delta, exactly zero) for every item-month with cleaned sales.
 
     delta(b, i) = (m(b, i) - a(i)) / a(i), with m the month mean and a the
@@ -39,7 +39,7 @@ def item_month_deltas(cleaned: DataFrame, last_block: int | None = None,
     sum_b * n_all = sum_all * n_b in decimals. The arithmetic runs on
     item-months, not on panel rows.
     """
-    hist = cleaned.filter(F.col(BLOCK) < history_before).select(
+    hist = (cleaned if history_before is None else cleaned.filter(F.col(BLOCK) < history_before)).select(
         BLOCK, ITEM, F.col(PRICE).cast(_PRICE_DEC).alias("_p"))
     monthly = hist.groupBy(BLOCK, ITEM).agg(F.sum("_p").alias("_s"), F.count("_p").alias("_n"))
     in_base = F.lit(True) if last_block is None else F.col(BLOCK) <= last_block
@@ -97,12 +97,12 @@ def add_price_trend(panel: DataFrame, deltas: DataFrame, lags=D.LAGS) -> DataFra
 
 
 def shop_revenue_ratio(cleaned: DataFrame, last_block: int | None = None,
-                       history_before: int = D.FORECAST_BLOCK) -> DataFrame:
+                       history_before: int | None = None) -> DataFrame:
     """(block, shop, _revenue_ratio): (revenue - mean revenue) / mean revenue, NULL for a zero mean.
 
     Bounded by blocks x shops.
     """
-    hist = cleaned.filter(F.col(BLOCK) < history_before)
+    hist = cleaned if history_before is None else cleaned.filter(F.col(BLOCK) < history_before)
     month = hist.groupBy(BLOCK, SHOP).agg(F.sum(revenue(PRICE, COUNT)).alias("_rev"))
     base = month if last_block is None else month.filter(F.col(BLOCK) <= last_block)
     avg = base.groupBy(SHOP).agg(F.avg("_rev").alias("_avg_rev"))

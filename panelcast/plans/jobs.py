@@ -96,7 +96,7 @@ def monthly_price_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.item_avg_price(S.cleaned_sales(spark, data_dir, D.LAST_HISTORY_BLOCK))
+    return A.item_avg_price(S.cleaned_sales(spark, data_dir))
 
 
 def item_month_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_avg_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.shop_avg_revenue(A.shop_month_revenue(S.cleaned_sales(spark, data_dir, D.LAST_HISTORY_BLOCK)))
+    return A.shop_avg_revenue(A.shop_month_revenue(S.cleaned_sales(spark, data_dir)))
 
 
 # Panel ------------------------------------------------------------------------------
@@ -197,6 +197,15 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stored_features(spark, data_dir)
 
 
+def feature_table_cutoff(spark: SparkSession, data_dir: str, held_out_from: int | None = None) -> DataFrame:
+    """The feature table with price and revenue baselines from the months before ``held_out_from``; stored.
+
+    Unless given, the last two months of sales are held out, as in the training split.
+    """
+    first = S.history_end(spark, data_dir) - 1 if held_out_from is None else held_out_from
+    return S.stored_features(spark, data_dir, trend_last_block=first - 1, table="features_cutoff")
+
+
 def model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table without warm-up months, count lags zero-filled; stored."""
     return stage_write(model_ready(S.stored_features(spark, data_dir)), "model_ready")
@@ -210,7 +219,8 @@ def previous_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.models.baseline import previous_value_forecast as forecast
     from panelcast.sources.sinks import submission_write
 
-    out = forecast(TB.read_sales(spark, data_dir), TB.read_requests(spark, data_dir)).checkpoint(eager=True)
+    out = forecast(TB.read_sales(spark, data_dir), TB.read_requests(spark, data_dir),
+                   S.history_end(spark, data_dir)).checkpoint(eager=True)
     submission_write(out, "submission_previous_value")
     return out
 
@@ -218,7 +228,7 @@ def previous_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.models.baseline import backtest_previous_value as backtest
 
-    return backtest(S.stored_panel(spark, data_dir))
+    return backtest(S.stored_panel(spark, data_dir), last_block=S.history_end(spark, data_dir))
 
 
 # Profiles and data quality -------------------------------------------------------------
@@ -315,7 +325,9 @@ def split_train_valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / valid / test rows of the model-ready table, stored per split with all features."""
     from panelcast.operators.splits import split_train_valid_test as op
 
-    stored = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_valid_test", partition_by=["split"])
+    last = S.history_end(spark, data_dir)
+    stored = stage_write(op(_stored_model_ready(spark, data_dir), last - 1, last), "split_train_valid_test",
+                         partition_by=["split"])
     return stored.select(*_SPLIT_COLUMNS)
 
 
@@ -323,7 +335,8 @@ def split_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train rows (all history) and unlabelled score rows (the forecast month), stored per split."""
     from panelcast.operators.splits import split_train_score as op
 
-    stored = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_score", partition_by=["split"])
+    stored = stage_write(op(_stored_model_ready(spark, data_dir), S.history_end(spark, data_dir) + 1),
+                         "split_train_score", partition_by=["split"])
     return stored.select(*_SPLIT_COLUMNS)
 
 
@@ -331,20 +344,40 @@ def _monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.monthly_price_and_sales(TB.read_sales(spark, data_dir)).checkpoint(eager=True)
 
 
-def sparse_dataset(spark: SparkSession, data_dir: str, first: int = D.SPARSE_FIRST, last: int = D.SPARSE_LAST,
+def _forecast_month(spark: SparkSession, data_dir: str) -> int:
+    return S.history_end(spark, data_dir) + 1
+
+
+def _sparse_bounds(spark: SparkSession, data_dir: str) -> dict[str, tuple[int, int]]:
+    """First and last block (exclusive) of each range of the sparse dataset."""
+    end = _forecast_month(spark, data_dir)
+    return {name: (D.SPARSE_FIRST if first is None else end - first, end - last)
+            for name, first, last in D.SPARSE_RANGES}
+
+
+def _scoring_set(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
+    from panelcast.operators.sparse import scoring_set
+
+    monthly = _monthly_raw(spark, data_dir) if monthly is None else monthly
+    return scoring_set(monthly, TB.read_requests(spark, data_dir), _forecast_month(spark, data_dir))
+
+
+def sparse_dataset(spark: SparkSession, data_dir: str, first: int = D.SPARSE_FIRST, last: int | None = None,
                    share: float = D.ZERO_SHARE, seed: int = D.PADDING_SEED) -> DataFrame:
-    """Raw monthly lags for observed keys in [first, last), padded to the zero share; stored."""
+    """Raw monthly lags for observed keys in [first, last), padded to the zero share; stored.
+
+    ``last`` is the forecast month unless given.
+    """
     from panelcast.operators.sparse import sparse_dataset as op
 
+    last = _forecast_month(spark, data_dir) if last is None else last
     rows, _, _ = op(_monthly_raw(spark, data_dir), S.items(spark, data_dir), first, last, share, seed)
     return stage_write(rows, f"sparse_{first}_{last}")
 
 
 def sparse_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's raw price and quantity of the three previous months; stored."""
-    from panelcast.operators.sparse import scoring_set
-
-    return stage_write(scoring_set(_monthly_raw(spark, data_dir), TB.read_requests(spark, data_dir)), "scoring_set")
+    return stage_write(_scoring_set(spark, data_dir), "scoring_set")
 
 
 def sparse_split_export(spark: SparkSession, data_dir: str, share: float = D.ZERO_SHARE,
@@ -352,31 +385,31 @@ def sparse_split_export(spark: SparkSession, data_dir: str, share: float = D.ZER
     """The four padded ranges and the scoring set, stored; one summary row per range."""
     import logging
 
-    from panelcast.operators.sparse import FIRST_LAG, is_zero_or_missing, scoring_set
+    from panelcast.operators.sparse import FIRST_LAG, is_zero_or_missing
     from panelcast.operators.sparse import sparse_dataset as op
 
     log = logging.getLogger("panelcast")
     monthly = _monthly_raw(spark, data_dir)
     items = S.items(spark, data_dir)
     summary = []
-    for name, first, last in D.SPARSE_RANGES:
+    for name, (first, last) in _sparse_bounds(spark, data_dir).items():
         rows, real, padding = op(monthly, items, first, last, share, seed)
         stored = stage_write(rows, f"sparse_export/{name}")
         before = stored.filter(~F.col("is_padding")).agg(F.avg(is_zero_or_missing(FIRST_LAG).cast("double"))).first()[0]
         after = stored.agg(F.avg(is_zero_or_missing(FIRST_LAG).cast("double"))).first()[0]
         log.info("%s: zero share of %s %.4f before padding, %.4f after", name, FIRST_LAG, before or 0.0, after or 0.0)
         summary.append((name, real, padding))
-    stage_write(scoring_set(monthly, TB.read_requests(spark, data_dir)), "sparse_export/scoring")
+    stage_write(_scoring_set(spark, data_dir, monthly), "sparse_export/scoring")
     return spark.createDataFrame(summary, "split string, real_rows bigint, padding_rows bigint")
 
 
 def zero_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-or-missing share of the first quantity lag for the sparse real rows and the scoring set."""
-    from panelcast.operators.sparse import real_rows, scoring_set, zero_share_row
+    from panelcast.operators.sparse import real_rows, zero_share_row
 
     monthly = _monthly_raw(spark, data_dir)
-    return zero_share_row(real_rows(monthly), "sparse").unionByName(
-        zero_share_row(scoring_set(monthly, TB.read_requests(spark, data_dir)), "scoring"))
+    return zero_share_row(real_rows(monthly, last=_forecast_month(spark, data_dir)), "sparse").unionByName(
+        zero_share_row(_scoring_set(spark, data_dir, monthly), "scoring"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +417,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators.sparse import assemble_features as op
     from panelcast.operators.sparse import real_rows
 
-    return op(real_rows(_monthly_raw(spark, data_dir)))
+    return op(real_rows(_monthly_raw(spark, data_dir), last=_forecast_month(spark, data_dir)))
 
 
 # Models -----------------------------------------------------------------------------------
@@ -392,33 +425,33 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 _REGISTRY = "model_registry"
 
 
-def _sparse_range(spark: SparkSession, data_dir: str, first: int, last: int, share: float = D.ZERO_SHARE,
-                  seed: int = D.PADDING_SEED) -> DataFrame:
+def _sparse_range(spark: SparkSession, data_dir: str, name: str, monthly: DataFrame | None = None) -> DataFrame:
     from panelcast.operators.sparse import sparse_dataset as op
 
-    rows, _, _ = op(_monthly_raw(spark, data_dir), S.items(spark, data_dir), first, last, share, seed)
+    first, last = _sparse_bounds(spark, data_dir)[name]
+    monthly = _monthly_raw(spark, data_dir) if monthly is None else monthly
+    rows, _, _ = op(monthly, S.items(spark, data_dir), first, last, D.ZERO_SHARE, D.PADDING_SEED)
     return stage_write(rows, f"sparse_{first}_{last}")
 
 
 def _training_and_scoring(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training vectors (sparse [3, 34), padded again to the scoring set's zero share) and the scoring set."""
+    """Training vectors (all history of the sparse dataset, padded again to the scoring set's zero share) and the scoring set."""
     from panelcast.models.forecast import repad, scoring_zero_share, sparse_training_vectors
-    from panelcast.operators.sparse import scoring_set
 
-    scoring = stage_write(scoring_set(_monthly_raw(spark, data_dir), TB.read_requests(spark, data_dir)), "scoring_set")
-    rows = _sparse_range(spark, data_dir, D.SPARSE_FIRST, D.SPARSE_LAST)
+    monthly = _monthly_raw(spark, data_dir)
+    scoring = stage_write(_scoring_set(spark, data_dir, monthly), "scoring_set")
+    rows = _sparse_range(spark, data_dir, "final_train", monthly)
     padded, _ = repad(rows, scoring_zero_share(scoring))
     return stage_write(sparse_training_vectors(padded), "sparse_training_vectors"), scoring
 
 
-def _register(spark: SparkSession, name: str, model_path: str, scoring_path: str, data_dir: str,
-              train_rmse: float) -> None:
+def _register(spark: SparkSession, name: str, model_path: str, data_dir: str, train_rmse: float) -> None:
     import time
 
     from panelcast.session import table_path
 
-    row = [(name, model_path, scoring_path, data_dir, float(train_rmse), time.time_ns())]
-    (spark.createDataFrame(row, "model string, model_path string, scoring_path string, data_dir string, "
+    row = [(name, model_path, data_dir, float(train_rmse), time.time_ns())]
+    (spark.createDataFrame(row, "model string, model_path string, data_dir string, "
                                 "train_rmse double, created_ns bigint")
      .write.mode("append").parquet(table_path(spark, _REGISTRY)))
 
@@ -436,10 +469,6 @@ def _latest_model(spark: SparkSession, name: str, data_dir: str):
             .orderBy(F.desc("created_ns")).limit(1).first())
 
 
-def _scoring_path(scoring: DataFrame) -> str:
-    return scoring.inputFiles()[0].rsplit("/", 1)[0]
-
-
 def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on the sparse quantity lags; logs training RMSE, stores model and submission."""
     from panelcast.models import regression as R
@@ -450,14 +479,52 @@ def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     model, train_rmse = fit_and_report(R.gbt_regressor(), train, "gbt")
     path = new_run_path(spark, "models/gbt")
     model.write().save(path)
-    _register(spark, "gbt", path, _scoring_path(scoring), data_dir, train_rmse)
+    _register(spark, "gbt", path, data_dir, train_rmse)
     out = stage_write(forecast_requests(model, scoring), "forecast_gbt")
     submission_write(out, "submission_gbt")
     return out
 
 
+def gbt_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on the sparse price and quantity lags; logs training RMSE, stores the submission."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, repad, scoring_zero_share
+    from panelcast.operators.sparse import COUNT_LAGS
+    from panelcast.sources.sinks import submission_write
+
+    features = [*(name.replace("cnt_day", "price") for name in COUNT_LAGS), *COUNT_LAGS]
+    monthly = _monthly_raw(spark, data_dir)
+    scoring = stage_write(_scoring_set(spark, data_dir, monthly), "scoring_set")
+    rows, _ = repad(_sparse_range(spark, data_dir, "final_train", monthly), scoring_zero_share(scoring))
+    model, _ = fit_and_report(R.gbt_regressor(), R.assemble(rows, features, "item_cnt_day"), "gbt with prices")
+    scored = R.predict_clipped(model, R.assemble(scoring, features, keep=["ID"]), keep=["ID"])
+    out = stage_write(scored.select("ID", F.col(R.PREDICTION).alias(TARGET)), "forecast_gbt_price")
+    submission_write(out, "submission_gbt_price")
+    return out
+
+
+def dense_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on the dense feature table's whole history; every request gets its pair's forecast."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report
+    from panelcast.operators.splits import split_train_score as op
+    from panelcast.plans.features import MODEL_FEATURES
+    from panelcast.sources.sinks import submission_write
+
+    rows = stage_write(op(_stored_model_ready(spark, data_dir), _forecast_month(spark, data_dir)), "split_train_score",
+                       partition_by=["split"])
+    train = R.assemble(rows.where("split = 'train'"), MODEL_FEATURES, "label")
+    model, _ = fit_and_report(R.gbt_regressor(), train, "dense gbt")
+    pairs = R.predict_clipped(model, R.assemble(rows.where("split = 'score'"), MODEL_FEATURES, keep=[SHOP, ITEM]),
+                              keep=[SHOP, ITEM])
+    scored = S.cleaned_requests(spark, data_dir).join(pairs, [SHOP, ITEM])
+    out = stage_write(scored.select("ID", F.col(R.PREDICTION).alias(TARGET)), "forecast_dense_gbt")
+    submission_write(out, "submission_dense_gbt")
+    return out
+
+
 def score_requests_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the latest stored boosted-tree model in a fresh session and score the requests again.
+    """Reload the latest stored boosted-tree model and score the requests as they are now.
 
     When no model was stored for these tables yet, one is fitted and stored first.
     """
@@ -470,9 +537,8 @@ def score_requests_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if entry is None:
         gbt_forecast(spark, data_dir)
         entry = _latest_model(spark, "gbt", data_dir)
-    fresh = spark.newSession()
     model = GBTRegressionModel.load(entry["model_path"])
-    out = stage_write(forecast_requests(model, fresh.read.parquet(entry["scoring_path"])), "forecast_gbt_reloaded")
+    out = stage_write(forecast_requests(model, _scoring_set(spark, data_dir)), "forecast_gbt_reloaded")
     submission_write(out, "submission_gbt_reloaded")
     return out
 
@@ -536,8 +602,8 @@ def stacked_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         scoring_zero_share
     from panelcast.sources.sinks import submission_write
 
-    train_rows = _sparse_range(spark, data_dir, 3, 23)
-    valid_rows = _sparse_range(spark, data_dir, 23, 33)
+    train_rows = _sparse_range(spark, data_dir, "train")
+    valid_rows = _sparse_range(spark, data_dir, "valid")
     train = stage_write(sparse_training_vectors(train_rows), "stack_train")
     valid = stage_write(sparse_training_vectors(valid_rows), "stack_valid")
     lin, _ = fit_and_report(R.least_squares(), train, "stack linear")
@@ -567,20 +633,19 @@ def gbt_tuning_time_split(spark: SparkSession, data_dir: str, depths=(3, 5), tre
     'final_train' and forecasts the requests."""
     from panelcast.models import regression as R
     from panelcast.models.forecast import fit_and_report, forecast_requests, sparse_training_vectors
-    from panelcast.operators.sparse import scoring_set
     from panelcast.sources.sinks import submission_write
 
-    train = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, 3, 23)), "tune_train")
-    valid = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, 23, 33)), "tune_valid")
+    train = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, "train")), "tune_train")
+    valid = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, "valid")), "tune_valid")
     results = []
     for depth in depths:
         for n in trees:
             model, _ = fit_and_report(R.gbt_regressor(trees=n, depth=depth), train, f"gbt depth {depth} trees {n}")
             results.append((depth, n, R.rmse_value(R.predict_clipped(model, valid))))
     best = min(results, key=lambda r: (r[2], r[0], r[1]))
-    final = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, 3, 34)), "tune_final")
+    final = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, "final_train")), "tune_final")
     model, _ = fit_and_report(R.gbt_regressor(trees=best[1], depth=best[0]), final, "gbt tuned")
-    scoring = scoring_set(_monthly_raw(spark, data_dir), TB.read_requests(spark, data_dir))
+    scoring = _scoring_set(spark, data_dir)
     submission_write(stage_write(forecast_requests(model, scoring), "forecast_gbt_tuned"), "submission_gbt_tuned")
     rows = [(d, n, r, (d, n) == (best[0], best[1])) for d, n, r in results]
     return spark.createDataFrame(rows, "max_depth int, num_trees int, valid_rmse double, chosen boolean")
@@ -591,7 +656,9 @@ def _dense_backtest(spark: SparkSession, data_dir: str, estimator, name: str) ->
     from panelcast.operators.splits import split_train_valid_test as op
     from panelcast.plans.features import MODEL_FEATURES
 
-    splits = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_valid_test", partition_by=["split"])
+    last = S.history_end(spark, data_dir)
+    splits = stage_write(op(_stored_model_ready(spark, data_dir), last - 1, last), "split_train_valid_test",
+                         partition_by=["split"])
     out, _ = dense_backtest(estimator, splits, MODEL_FEATURES)
     return stage_write(out, f"backtest_{name}")
 
@@ -616,7 +683,9 @@ def linear_dense_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators.splits import split_train_valid_test as op
     from panelcast.plans.features import MODEL_FEATURES
 
-    splits = stage_write(op(_stored_model_ready(spark, data_dir)), "split_train_valid_test", partition_by=["split"])
+    last = S.history_end(spark, data_dir)
+    splits = stage_write(op(_stored_model_ready(spark, data_dir), last - 1, last), "split_train_valid_test",
+                         partition_by=["split"])
     fit = fit_least_squares(splits.filter(F.col("split") == "train"), MODEL_FEATURES, "label")
     logging.getLogger("panelcast").info("dense linear intercept %r coefficients %s", fit.intercept, fit.coefficients)
     scored = splits.select("split", F.col("label"), clip(fit.prediction()).alias("_p"))
@@ -628,18 +697,22 @@ def linear_dense_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming ---------------------------------------------------------------------------------
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from panelcast.sources.sinks import new_run_path
+def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Table and progress folder of a stream: the same for the same tables, so a restarted job goes on."""
+    import hashlib
+
+    from panelcast.session import table_path
 
-    run = new_run_path(spark, f"streams/{name}")
-    return f"{run}/table", f"{run}/checkpoint"
+    feed = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    stream = table_path(spark, f"streams/{name}-{feed}")
+    return f"{stream}/table", f"{stream}/checkpoint"
 
 
 def streaming_clean_sales_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the sales feed as a stream into an append-only table; returns the table."""
     from panelcast.streaming.sales_stream import stream_clean_sales
 
-    sink, checkpoint = _stream_paths(spark, "clean_sales")
+    sink, checkpoint = _stream_paths(spark, "clean_sales", data_dir)
     stream_clean_sales(spark, TB.table_pattern(data_dir, "sales"), sink, checkpoint)
     return spark.read.schema(TB.SALES_SCHEMA).parquet(sink)
 
@@ -648,7 +721,7 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned monthly totals per (block, shop, item) maintained from the sales feed."""
     from panelcast.streaming.sales_stream import current_totals, stream_monthly_totals
 
-    log, checkpoint = _stream_paths(spark, "monthly_sales")
+    log, checkpoint = _stream_paths(spark, "monthly_sales", data_dir)
     stream_monthly_totals(spark, TB.table_pattern(data_dir, "sales"), log, checkpoint)
     return current_totals(spark, log, KEY, TARGET)
 
@@ -657,7 +730,7 @@ def streaming_shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFram
     """Shop revenue per month maintained from the sales feed."""
     from panelcast.streaming.sales_stream import current_totals, stream_shop_month_revenue
 
-    log, checkpoint = _stream_paths(spark, "shop_month_revenue")
+    log, checkpoint = _stream_paths(spark, "shop_month_revenue", data_dir)
     stream_shop_month_revenue(spark, TB.table_pattern(data_dir, "sales"), log, checkpoint)
     return current_totals(spark, log, (BLOCK, SHOP), "shop_month_revenue")
 

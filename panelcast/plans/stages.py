@@ -22,6 +22,12 @@ def cleaned_sales(spark: SparkSession, data_dir: str, last_block: int | None = N
     return C.clean_sales(sales)
 
 
+def history_end(spark: SparkSession, data_dir: str) -> int:
+    """The latest month in the sales; the forecast month follows it."""
+    latest = TB.read_table(spark, data_dir, "sales").agg(F.max(BLOCK)).first()[0]
+    return D.LAST_HISTORY_BLOCK if latest is None else latest
+
+
 def cleaned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_requests(TB.read_requests(spark, data_dir))
 
@@ -46,24 +52,26 @@ def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
             DIM.category_dimension(categories(spark, data_dir)).checkpoint(eager=True))
 
 
-def panel_plan(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK) -> DataFrame:
+def panel_plan(spark: SparkSession, data_dir: str, last_history_block: int | None = None) -> DataFrame:
     """The dense panel as a plan (not stored).
 
-    With ``last_history_block`` below the last month, later sales are ignored
-    and the next block plays the forecast month.
+    History ends with the latest month in the sales. With an earlier ``last_history_block``,
+    later sales are ignored and the next block plays the forecast month.
     """
+    if last_history_block is None:
+        last_history_block = history_end(spark, data_dir)
     return full_panel(cleaned_sales(spark, data_dir, last_history_block), cleaned_requests(spark, data_dir),
                       last_history_block + 1)
 
 
-def stored_panel(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK,
+def stored_panel(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
                  root: str | None = None) -> DataFrame:
     """The dense panel written once and read back."""
     return stage_write(panel_plan(spark, data_dir, last_history_block), "panel", root)
 
 
 def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None,
-                          root: str | None = None, last_history_block: int = D.LAST_HISTORY_BLOCK) -> DataFrame:
+                          root: str | None = None, last_history_block: int | None = None) -> DataFrame:
     """Panel rows with their dimension codes, stored; the panel plan is built here unless given."""
     panel = panel if panel is not None else panel_plan(spark, data_dir, last_history_block)
     shop_dim, item_dim, cat_dim = dimensions(spark, data_dir)
@@ -73,8 +81,9 @@ def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame |
     return stage_write(enriched, "panel_enriched", root)
 
 
-def stored_features(spark: SparkSession, data_dir: str, last_history_block: int = D.LAST_HISTORY_BLOCK,
-                    root: str | None = None) -> DataFrame:
+def stored_features(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
+                    root: str | None = None, trend_last_block: int | None = None, table: str = "features") -> DataFrame:
     enriched = stored_enriched_panel(spark, data_dir, root=root, last_history_block=last_history_block)
-    features = build_feature_table(enriched, cleaned_sales(spark, data_dir, last_history_block))
-    return stage_write(features, "features", root)
+    features = build_feature_table(enriched, cleaned_sales(spark, data_dir, last_history_block),
+                                   trend_last_block)
+    return stage_write(features, table, root)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +12,16 @@ WORKSPACE_CONF = "spark.panelcast.workspace"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelcast") -> SparkSession:
-    """A session tuned for the pipeline: AQE on, UI off, UTC, Arrow transfer."""
-    return (
+    """A session tuned for the pipeline: AQE on, UI off, UTC, Arrow transfer, a checkpoint folder."""
+    spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # The panel is dealt out by item, which also serves joins on item and month.
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
@@ -28,13 +29,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.driver.memory", os.environ.get("PANELCAST_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
+    checkpoint_root(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` or the context; only when neither names a
-    folder (a local run or a test) is a fresh folder made and registered.
+    folder is a fresh one made and registered. That works for a local master only:
+    a cluster's executors can't share a folder of the driver's machine.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -45,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="panelcast-checkpoint-")
     sc.setCheckpointDir(local)
     return local
@@ -63,8 +69,3 @@ def workspace(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Path of a named output table under ``root`` or the workspace."""
     return f"{(root or workspace(spark)).rstrip('/')}/{name}"
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, never reused path for an intermediate table of this run."""
-    return table_path(spark, f"_scratch/{name}-{uuid.uuid4().hex}")

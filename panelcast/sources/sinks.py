@@ -1,9 +1,9 @@
 """Writers for stage outputs.
 
-Each write goes to a new run folder under the table's folder, and the job
-reads its result back from there. A later run therefore replaces the table's
-current content without deleting anything, and a rerun after a stop rewrites
-the table whole.
+Each write goes to a new run folder under the table's folder and is published
+once it is complete. ``read_stored`` gives the run published last, so a later run
+replaces a table's content without deleting anything, and a run that stops halfway
+leaves the earlier content in place.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import table_path
 
@@ -27,9 +28,23 @@ def write_parquet(df: DataFrame, table: str, root: str | None = None, partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    publish(df.sparkSession, table, path, root)
     return path
 
 
+def publish(spark: SparkSession, table: str, path: str, root: str | None = None) -> None:
+    """Make the finished run at ``path`` the table's current content."""
+    (spark.range(1).select(F.lit(path.rsplit("/", 1)[1]).alias("run"), F.lit(time.time_ns()).alias("published_ns"))
+     .write.mode("append").parquet(f"{table_path(spark, table, root)}/_published"))
+
+
+def read_stored(spark: SparkSession, table: str, root: str | None = None) -> DataFrame:
+    """The current content of a stored table, by its name."""
+    folder = table_path(spark, table, root)
+    run = spark.read.parquet(f"{folder}/_published").orderBy(F.desc("published_ns")).first()["run"]
+    return spark.read.parquet(f"{folder}/{run}")
+
+
 def stage_write(df: DataFrame, table: str, root: str | None = None, partition_by=None) -> DataFrame:
     """Write and read back, cutting the lineage at a stored table."""
     path = write_parquet(df, table, root, partition_by)
