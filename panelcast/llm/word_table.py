@@ -9,6 +9,7 @@ network once, as compressed word numbers.
 from __future__ import annotations
 
 import hashlib
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -23,8 +24,11 @@ from panelcast.llm.tokens import load_tokenizer, tokenizer_file
 
 # Bounds of a block of documents that share a word list; a single longer document is a block of its own.
 BLOCK_WORDS, BLOCK_DISTINCT = 8_000_000, 600_000
-# Distinct words that are looked up together in the tokenizer.
-LOOKUP = 20_000
+# Plain words that are encoded as one text; a call for each would take longer than its work.
+JOINED_WORDS = 256
+# Letters after which a full stop or comma is certain to be a piece of its own.
+LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+SPACE = 32
 # White space as the tokenizer's own split pattern knows it.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -37,7 +41,7 @@ def word_splitter(tokenizer):
     import regex
 
     special = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    words = regex.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+    words = regex.compile(f" ?[{LATIN}]++(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
     fence = regex.compile(f"({'|'.join(special)})") if special else None
 
     def split(text: str) -> list[str]:
@@ -81,8 +85,8 @@ def numbered_words(docs: DataFrame, tokenizer_path: str, buckets: int) -> DataFr
                         pa.array([part[0] if kind is None else None for part in some], pa.int64()),
                         pa.array([part[1] if kind is None else packer.compress(part.astype("<u4").tobytes())
                                   for part in some], pa.binary()),
-                        pa.array([None if kind is None else [words[i] for i in part] for part in some],
-                                 pa.list_(pa.string()))], ["block", "bucket", "doc_id", "numbers", "words"])
+                        pa.array([None if kind is None else packer.compress(json.dumps([words[i] for i in part]).encode())
+                                  for part in some], pa.binary())], ["block", "bucket", "doc_id", "numbers", "words"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -101,7 +105,32 @@ def numbered_words(docs: DataFrame, tokenizer_path: str, buckets: int) -> DataFr
             yield from block()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        number, "block long, bucket long, doc_id long, numbers binary, words array<string>")
+        number, "block long, bucket long, doc_id long, numbers binary, words binary")
+
+
+class PieceEncoder:
+    """Ids of words as ``word_splitter`` cuts them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        # Only the first piece of a word with a space before it holds that space.
+        self.starts = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.starts[[i for piece, i in tokenizer.get_vocab().items() if piece.startswith(chr(256 + SPACE))]] = True
+
+    def _single(self, words: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(self, words: list[str]) -> dict[str, list[int]]:
+        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
+        known = {}
+        for at in range(0, len(plain), JOINED_WORDS):
+            some = plain[at:at + JOINED_WORDS]
+            ids, = self._single(["".join(some)])
+            starts = np.flatnonzero(self.starts[ids]).tolist()
+            known.update(zip(some, [ids[i:j] for i, j in zip(starts, [*starts[1:], len(ids)])]
+                             if len(starts) == len(some) else self._single(some)))
+        rest = [word for word in words if word not in known]
+        return known | dict(zip(rest, self._single(rest)))
 
 
 def encoded_words(numbered: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -111,18 +140,16 @@ def encoded_words(numbered: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = load_tokenizer(tokenizer_path), zstandard.ZstdCompressor(level=1)
+        encoder = PieceEncoder(load_tokenizer(tokenizer_path))
+        packer, unpacker = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
         now, known = None, {}
         for batch in batches:
             packed = []
             for bucket, words in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
                 if bucket != now:
                     now, known = bucket, {}
-                new = [word for word in words if word not in known]
-                for at in range(0, len(new), LOOKUP):
-                    some = new[at:at + LOOKUP]
-                    for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                        known[word] = found.ids
+                words = json.loads(unpacker.decompress(words))
+                known.update(encoder.encode([word for word in words if word not in known]))
                 ids = [known[word] for word in words]
                 flat = [len(found) for found in ids] + [i for found in ids for i in found]
                 packed.append(packer.compress(np.array(flat, "<u4").tobytes()))
