@@ -41,7 +41,18 @@ LINE_FEATURES = len(LOOKUPS) + 5
 
 
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(features, length, lines per text) of every line of the texts; an empty text has one empty line."""
+    """(features, length, lines per text) of every line of the texts; an empty text has one empty line.
+
+    A text's lines have the same features whatever other texts are given with it.
+    """
+    chunk = np.cumsum([len(text) for text in texts]) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
+    parts = [_chunk_features(texts[i:j]) for i, j in zip(cuts, cuts[1:])]
+    features, length, lines = (np.concatenate(columns) for columns in zip(*parts))
+    return features, length, lines
+
+
+def _chunk_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     ends = np.flatnonzero(data == NEWLINE)
     starts = np.concatenate(([0], ends[:-1] + 1))
@@ -59,6 +70,8 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     mixed[breaks] = 0
     codes = np.add.reduceat(mixed, first)
     repeated = np.concatenate(([False], (codes[1:] == codes[:-1]) & (codes[1:] != 0)))
+    sizes = np.array([len(text) + 1 for text in texts])
+    repeated[np.searchsorted(first, np.cumsum(sizes) - sizes)] = False
     word_line = np.searchsorted(ends, first)
     words = np.maximum(np.bincount(word_line, minlength=len(ends)), 1)
     columns += [np.bincount(word_line, repeated, minlength=len(ends)) / words, np.log1p(length) / 5,
