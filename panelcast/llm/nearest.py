@@ -28,6 +28,8 @@ BLOCK, QUERY_BLOCK, PIVOTS = 4096, 1024, 64
 POINTS_PER_CHILD = 4
 # Points of the most promising leaves that are scored before the others are looked at again.
 SCORED_FIRST = 256
+# Trees of each side whose pairs one task searches.
+TREES_PER_TASK = 4
 NONE = np.iinfo(np.int64).min
 
 TREE = "vectors binary, ids binary, nodes binary, radii binary"
@@ -175,6 +177,14 @@ def tree_blocks(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
             .groupBy("pivot", "part").applyInArrow(build, TREE))
 
 
+def gathered(trees: DataFrame) -> DataFrame:
+    """Stored ``trees`` in partitions of a few trees, however many partitions they were built in.
+
+    A search of all pairs has as many tasks as the product of both sides' partitions.
+    """
+    return trees.coalesce(max(1, -(-trees.count() // TREES_PER_TASK)))
+
+
 def top_matches(data: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``top`` highest inner products over ``data``.
 
@@ -215,7 +225,7 @@ def top_matches(data: DataFrame, queries: DataFrame, top: int = TOP) -> DataFram
         real = scores > NONE
         return pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (query, ids, scores)], ["query_id", "vec_id", "score"])
 
-    found = ours.crossJoin(theirs).mapInArrow(search, "query_id long, vec_id long, score long")
+    found = gathered(ours).crossJoin(gathered(theirs)).mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
