@@ -12,6 +12,7 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,21 @@ SPACE = 32
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
-def word_splitter(tokenizer):
+@cache
+def worker_tokenizer(path: str):
+    """The worker's tokenizer of a file. Like what is derived from it below, it stays from task to task."""
+    return load_tokenizer(path)
+
+
+@cache
+def word_splitter(path: str):
     """A function that cuts texts only where the byte-level tokenizer cuts them too.
 
     A word takes one space before it along. Special tokens stand alone, since they end the text around them.
     """
     import regex
 
-    special = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    special = [regex.escape(token.content) for token in worker_tokenizer(path).get_added_tokens_decoder().values()]
     words = regex.compile(f" ?[{LATIN}]++(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
     fence = regex.compile(f"({'|'.join(special)})") if special else None
 
@@ -51,8 +59,10 @@ def word_splitter(tokenizer):
     return split
 
 
-def piece_table(tokenizer) -> list[bytes]:
+@cache
+def piece_table(path: str) -> list[bytes]:
     """The bytes that each id stands for."""
+    tokenizer = worker_tokenizer(path)
     signs = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [byte for byte in range(256) if byte not in signs]
     byte_of = {chr(sign): sign for sign in signs} | {chr(256 + i): byte for i, byte in enumerate(rest)}
@@ -66,7 +76,7 @@ def numbered_words(docs: DataFrame, tokenizer_path: str, buckets: int) -> DataFr
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, packer = word_splitter(load_tokenizer(tokenizer_path)), zstandard.ZstdCompressor(level=1)
+        split, packer = word_splitter(tokenizer_path), zstandard.ZstdCompressor(level=1)
         places: dict[str, int] = {}
         held, total, name = [], 0, 0
 
@@ -133,6 +143,11 @@ class PieceEncoder:
         return known | dict(zip(rest, self._single(rest)))
 
 
+@cache
+def piece_encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(worker_tokenizer(path))
+
+
 def encoded_words(numbered: DataFrame, tokenizer_path: str) -> DataFrame:
     """(block, numbers, ids): the word lists with the ids of their words, each distinct word of a bucket encoded once.
 
@@ -140,7 +155,7 @@ def encoded_words(numbered: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(load_tokenizer(tokenizer_path))
+        encoder = piece_encoder(tokenizer_path)
         packer, unpacker = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
         now, known = None, {}
         for batch in batches:
@@ -178,7 +193,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False
                                                     F.lit(None).cast("binary").alias("ids"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, unpacker = piece_table(load_tokenizer(tokenizer_path)), zstandard.ZstdDecompressor()
+        pieces, unpacker = piece_table(tokenizer_path), zstandard.ZstdDecompressor()
         now, ids_of, text_of, counts = None, [], [], np.zeros(0, np.int64)
 
         def unpack(packed: bytes) -> np.ndarray:
