@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.columns import BLOCK, TARGET
+from panelcast.columns import BLOCK, ITEM, SHOP, TARGET
 from panelcast.operators.splits import split_train_score
 from panelcast.plans import jobs as J
+from panelcast.plans.maintenance import ITEM_CODES, SHOP_CODES, with_current_codes
 from panelcast.sources import tables as TB
 from panelcast.sources.sinks import new_run_path, read_stored, stage_write
 
@@ -49,3 +50,12 @@ def test_splits_hold_no_target_among_the_features(spark):
     rows = spark.createDataFrame([(33, 1.0), (34, 0.0)], f"{BLOCK} int, {TARGET} double")
     made = split_train_score(rows)
     assert TARGET not in made.columns and {(r.split, r.label) for r in made.collect()} == {("train", 1.0), ("score", None)}
+
+
+def test_refreshed_rows_take_current_codes(spark):
+    """A new name shifts the codes after it, in months that are already stored too."""
+    columns = [SHOP, ITEM, *SHOP_CODES, *ITEM_CODES]
+    stored = spark.createDataFrame([(33, 1, 7, 0, 0, 5, 2, 1, 0, 0)], [BLOCK, *columns])
+    enriched = spark.createDataFrame([(33, 1, 7, 1, 0, 5, 3, 1, 0, 1), (34, 1, 8, 1, 0, 6, 2, 1, 0, 0)], [BLOCK, *columns])
+    made = with_current_codes(stored, enriched).select(BLOCK, *columns).collect()
+    assert [tuple(row) for row in made] == [(33, 1, 7, 1, 0, 5, 3, 1, 0, 1)]
