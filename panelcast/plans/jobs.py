@@ -14,6 +14,7 @@ from panelcast.operators import dimensions as DIM
 from panelcast.operators import panel as P
 from panelcast.operators.encodings import ENCODINGS, lagged_mean_encoding
 from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators import seasonality as SE
 from panelcast.operators import trends as TR
 from panelcast.operators.trends import add_price_trend, item_month_deltas, shop_revenue_ratio
 from panelcast.plans import stages as S
@@ -95,6 +96,12 @@ def monthly_price_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.monthly_price_and_sales(TB.read_sales(spark, data_dir))
 
 
+def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each item category sells in each month of the year, relative to its trend."""
+    return SE.category_seasonality(S.cleaned_sales(spark, data_dir), S.items(spark, data_dir),
+                                   S.history_end(spark, data_dir))
+
+
 def item_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.item_avg_price(S.cleaned_sales(spark, data_dir))
 

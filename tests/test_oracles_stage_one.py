@@ -7,6 +7,7 @@ from panelcast.operators import aggregates as A
 from panelcast.operators import clean as C
 from panelcast.operators import dimensions as DIM
 from panelcast.operators import panel as P
+from panelcast.operators import seasonality as SE
 from panelcast.plans import jobs as J
 from tests.compare import assert_matches_sql
 
@@ -27,6 +28,7 @@ CASES = [
     (J.item_avg_price, A.ITEM_AVG_PRICE_SQL),
     (J.item_month_avg_price, A.ITEM_MONTH_AVG_PRICE_SQL),
     (J.shop_month_revenue, A.SHOP_MONTH_REVENUE_SQL),
+    (J.category_seasonality, SE.CATEGORY_SEASONALITY_SQL),
     (J.shop_avg_revenue, A.SHOP_AVG_REVENUE_SQL),
     (J.full_panel, P.FULL_PANEL_SQL),
     (J.period_grid, P.PERIOD_GRID_SQL),
