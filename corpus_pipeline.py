@@ -15,7 +15,7 @@ from panelcast.llm.common import read_corpus
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.pseudonyms import pseudonymise
 from panelcast.llm.quality import fit_quality, keep_good
-from panelcast.llm.simhash import near_duplicates
+from panelcast.llm.simhash import one_per_group
 from panelcast.llm.tokens import tokenizer_file
 from panelcast.session import checkpoint_root
 
@@ -27,8 +27,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least doc_id of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return one_per_group(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,6 +168,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return marked.join(found, "bits").select("doc_id", "bits", "component_id")
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the least doc_id.
+
+    A row that repeats another's doc_id and text goes too. A row without a doc_id stays unless it repeats one, since
+    no group can name it. Columns stay as they are.
+    """
+    copies = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the group of near-duplicates it belongs to."""
     found = near_duplicates(read_corpus(spark, data_dir, "documents"))
