@@ -215,7 +215,7 @@ def feature_table_cutoff(spark: SparkSession, data_dir: str, held_out_from: int
 
 def model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table without warm-up months, count lags zero-filled; stored."""
-    return stage_write(model_ready(S.stored_features(spark, data_dir)), "model_ready")
+    return stage_write(model_ready(S.feature_plan(spark, data_dir)), "model_ready")
 
 
 # Forecasts ----------------------------------------------------------------------------
@@ -324,8 +324,8 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 _SPLIT_COLUMNS = [*KEY, "split", "label"]
 
 
-def _stored_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_write(model_ready(S.stored_features(spark, data_dir)), "model_ready")
+def _model_ready_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ready(S.feature_plan(spark, data_dir))
 
 
 def split_train_valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +333,7 @@ def split_train_valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators.splits import split_train_valid_test as op
 
     last = S.history_end(spark, data_dir)
-    stored = stage_write(op(_stored_model_ready(spark, data_dir), last - 1, last), "split_train_valid_test",
+    stored = stage_write(op(_model_ready_plan(spark, data_dir), last - 1, last), "split_train_valid_test",
                          partition_by=["split"])
     return stored.select(*_SPLIT_COLUMNS)
 
@@ -342,7 +342,7 @@ def split_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train rows (all history) and unlabelled score rows (the forecast month), stored per split."""
     from panelcast.operators.splits import split_train_score as op
 
-    stored = stage_write(op(_stored_model_ready(spark, data_dir), S.history_end(spark, data_dir) + 1),
+    stored = stage_write(op(_model_ready_plan(spark, data_dir), S.history_end(spark, data_dir) + 1),
                          "split_train_score", partition_by=["split"])
     return stored.select(*_SPLIT_COLUMNS)
 
@@ -518,7 +518,7 @@ def dense_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.plans.features import MODEL_FEATURES
     from panelcast.sources.sinks import submission_write
 
-    rows = stage_write(op(_stored_model_ready(spark, data_dir), _forecast_month(spark, data_dir)), "split_train_score",
+    rows = stage_write(op(_model_ready_plan(spark, data_dir), _forecast_month(spark, data_dir)), "split_train_score",
                        partition_by=["split"])
     train = R.assemble(rows.where("split = 'train'"), MODEL_FEATURES, "label")
     model, _ = fit_and_report(R.gbt_regressor(), train, "dense gbt")
@@ -664,7 +664,7 @@ def _dense_backtest(spark: SparkSession, data_dir: str, estimator, name: str) ->
     from panelcast.plans.features import MODEL_FEATURES
 
     last = S.history_end(spark, data_dir)
-    splits = stage_write(op(_stored_model_ready(spark, data_dir), last - 1, last), "split_train_valid_test",
+    splits = stage_write(op(_model_ready_plan(spark, data_dir), last - 1, last), "split_train_valid_test",
                          partition_by=["split"])
     out, _ = dense_backtest(estimator, splits, MODEL_FEATURES)
     return stage_write(out, f"backtest_{name}")
@@ -691,7 +691,7 @@ def linear_dense_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.plans.features import MODEL_FEATURES
 
     last = S.history_end(spark, data_dir)
-    splits = stage_write(op(_stored_model_ready(spark, data_dir), last - 1, last), "split_train_valid_test",
+    splits = stage_write(op(_model_ready_plan(spark, data_dir), last - 1, last), "split_train_valid_test",
                          partition_by=["split"])
     fit = fit_least_squares(splits.filter(F.col("split") == "train"), MODEL_FEATURES, "label")
     logging.getLogger("panelcast").info("dense linear intercept %r coefficients %s", fit.intercept, fit.coefficients)

@@ -43,7 +43,7 @@ def test_other_plans_have_no_product_or_python(spark, small_dir, job):
 def test_dense_linear_backtest_matches_least_squares(spark, small_dir):
     from panelcast.operators.splits import split_train_valid_test
 
-    splits = split_train_valid_test(J._stored_model_ready(spark, small_dir))
+    splits = split_train_valid_test(J._model_ready_plan(spark, small_dir)).persist()
     vectors = R.assemble(splits, MODEL_FEATURES, "label", keep=["split"])
     train = vectors.filter(F.col("split") == "train")
     fit = fit_least_squares(splits.filter(F.col("split") == "train"), MODEL_FEATURES, "label")
