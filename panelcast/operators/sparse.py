@@ -8,6 +8,7 @@ returns net off and outliers stay.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def padding_count(n: int, z: int, share: float) -> int:
     """Rows to add so that zero-or-missing rows reach ``share``: trunc((p*N - Z) / (1 - p)), at least 0."""
     if not 0.0 <= share < 1.0:
         raise ValueError(f"zero share must lie in [0, 1), got {share}")
-    return max(0, math.trunc((share * n - z) / (1.0 - share)))
+    exact = Fraction(str(share))
+    return max(0, math.trunc((exact * n - z) / (1 - exact)))
 
 
 def zero_counts(rows: DataFrame, c: str = FIRST_LAG) -> tuple[int, int]:

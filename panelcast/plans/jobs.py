@@ -587,14 +587,13 @@ def ridge_forecast(spark: SparkSession, data_dir: str, alpha: float = D.RIDGE_AL
 def ensemble_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the clipped linear and boosted-tree forecasts fitted on the same rows; both components stored."""
     from panelcast.models import regression as R
-    from panelcast.models.forecast import fit_and_report, forecast_requests
+    from panelcast.models.forecast import fit_and_report, scoring_vectors
     from panelcast.sources.sinks import submission_write
 
     train, scoring = _training_and_scoring(spark, data_dir)
     lin, _ = fit_and_report(R.least_squares(), train, "linear")
     gbt, _ = fit_and_report(R.gbt_regressor(), train, "gbt")
-    parts = (forecast_requests(lin, scoring).withColumnRenamed(TARGET, "linear")
-             .join(forecast_requests(gbt, scoring).withColumnRenamed(TARGET, "boosted"), on="ID", how="inner"))
+    parts = R.predict_each({"linear": lin, "boosted": gbt}, scoring_vectors(scoring)).select("ID", "linear", "boosted")
     parts = stage_write(parts.withColumn(TARGET, (F.col("linear") + F.col("boosted")) / 2.0), "forecast_components")
     out = parts.select("ID", TARGET)
     submission_write(out, "submission_ensemble")
@@ -605,36 +604,41 @@ def stacked_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and boosted trees fitted on the 'train' range, blended by least squares fitted on the
     'valid' range, then refitted on all training months to forecast the requests."""
     from panelcast.models import regression as R
-    from panelcast.models.forecast import fit_and_report, repad, scoring_vectors, sparse_training_vectors, \
-        scoring_zero_share
+    from panelcast.models.forecast import fit_and_report, scoring_vectors, sparse_training_vectors
     from panelcast.sources.sinks import submission_write
 
-    train_rows = _sparse_range(spark, data_dir, "train")
-    valid_rows = _sparse_range(spark, data_dir, "valid")
-    train = stage_write(sparse_training_vectors(train_rows), "stack_train")
-    valid = stage_write(sparse_training_vectors(valid_rows), "stack_valid")
-    lin, _ = fit_and_report(R.least_squares(), train, "stack linear")
-    gbt, _ = fit_and_report(R.gbt_regressor(), train, "stack gbt")
-
-    def level_one(rows, keep):
-        a = R.predict_clipped(lin, rows, keep=keep).withColumnRenamed(R.PREDICTION, "p_linear")
-        b = R.predict_clipped(gbt, rows, keep=keep).select(*keep, F.col(R.PREDICTION).alias("p_boosted"))
-        return a.join(b, on=list(keep), how="inner")
+    def fit_both(train: DataFrame) -> dict:
+        return {"linear": fit_and_report(R.least_squares(), train, "stack linear")[0],
+                "boosted": fit_and_report(R.gbt_regressor(), train, "stack gbt")[0]}
 
-    valid_idx = valid.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    blend_rows = R.assemble(level_one(valid_idx, ["_row"]), ["p_linear", "p_boosted"], R.LABEL)
+    train, valid = (stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, name)), f"stack_{name}")
+                    for name in ("train", "valid"))
+    blend_rows = R.assemble(R.predict_each(fit_both(train), valid), ["linear", "boosted"], R.LABEL)
     blender, _ = fit_and_report(R.least_squares(), blend_rows, "stack blender")
 
     final, scoring = _training_and_scoring(spark, data_dir)
-    lin, _ = fit_and_report(R.least_squares(), final, "final linear")
-    gbt, _ = fit_and_report(R.gbt_regressor(), final, "final gbt")
-    base = level_one(scoring_vectors(scoring), ["ID"])
-    out = R.predict_clipped(blender, R.assemble(base, ["p_linear", "p_boosted"], keep=["ID"]), keep=["ID"])
+    base = R.predict_each(fit_both(final), scoring_vectors(scoring))
+    out = R.predict_clipped(blender, R.assemble(base, ["linear", "boosted"], keep=["ID"]), keep=["ID"])
     out = stage_write(out.select("ID", F.col(R.PREDICTION).alias(TARGET)), "forecast_stacked")
     submission_write(out, "submission_stacked")
     return out
 
 
+def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares and boosted trees, fitted on the 'train' range, against the previous-month forecast: RMSE of
+    each month of the 'valid' range."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, monthly_errors, sparse_training_vectors
+    from panelcast.operators.sparse import real_rows
+
+    monthly = _monthly_raw(spark, data_dir)
+    train = stage_write(sparse_training_vectors(_sparse_range(spark, data_dir, "train", monthly)), "backtest_train")
+    models = {"linear": fit_and_report(R.least_squares(), train, "linear")[0],
+              "boosted": fit_and_report(R.gbt_regressor(), train, "gbt")[0]}
+    real = real_rows(monthly, *_sparse_bounds(spark, data_dir)["valid"]).checkpoint(eager=True)
+    return stage_write(monthly_errors(models, real), "backtest_models")
+
+
 def gbt_tuning_time_split(spark: SparkSession, data_dir: str, depths=(3, 5), trees=(50, 100)) -> DataFrame:
     """Boosted-tree settings scored on the 'valid' range after fitting on 'train'; the best is refitted on
     'final_train' and forecasts the requests."""
