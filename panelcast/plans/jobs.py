@@ -11,6 +11,7 @@ from panelcast import defaults as D
 from panelcast.columns import BLOCK, CATEGORY, ITEM, KEY, SHOP, TARGET
 from panelcast.operators import aggregates as A
 from panelcast.operators import dimensions as DIM
+from panelcast.operators import launches as LA
 from panelcast.operators import panel as P
 from panelcast.operators.encodings import ENCODINGS, lagged_mean_encoding
 from panelcast.operators.joins import broadcast_if_small
@@ -232,6 +233,12 @@ def previous_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def new_item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for items that never sold, forecast from the first month of earlier items like them."""
+    monthly = A.monthly_sales(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
+    return LA.new_item_forecast(monthly, S.cleaned_requests(spark, data_dir), S.items(spark, data_dir))
+
+
 def backtest_previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.models.baseline import backtest_previous_value as backtest
 
