@@ -216,7 +216,7 @@ def feature_table_cutoff(spark: SparkSession, data_dir: str, held_out_from: int
 
 def model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table without warm-up months, count lags zero-filled; stored."""
-    return stage_write(model_ready(S.feature_plan(spark, data_dir)), "model_ready")
+    return stage_write(model_ready(S.stored_features(spark, data_dir)), "model_ready")
 
 
 # Forecasts ----------------------------------------------------------------------------
@@ -332,7 +332,7 @@ _SPLIT_COLUMNS = [*KEY, "split", "label"]
 
 
 def _model_ready_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_ready(S.feature_plan(spark, data_dir))
+    return model_ready(S.stored_features(spark, data_dir))
 
 
 def split_train_valid_test(spark: SparkSession, data_dir: str) -> DataFrame:

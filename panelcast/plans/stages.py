@@ -81,13 +81,9 @@ def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame |
     return stage_write(enriched, "panel_enriched", root)
 
 
-def feature_plan(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
-                 root: str | None = None, trend_last_block: int | None = None) -> DataFrame:
-    """The feature table as a plan over the stored, enriched panel."""
-    enriched = stored_enriched_panel(spark, data_dir, root=root, last_history_block=last_history_block)
-    return build_feature_table(enriched, cleaned_sales(spark, data_dir, last_history_block), trend_last_block)
-
-
 def stored_features(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
                     root: str | None = None, trend_last_block: int | None = None, table: str = "features") -> DataFrame:
-    return stage_write(feature_plan(spark, data_dir, last_history_block, root, trend_last_block), table, root)
+    enriched = stored_enriched_panel(spark, data_dir, root=root, last_history_block=last_history_block)
+    features = build_feature_table(enriched, cleaned_sales(spark, data_dir, last_history_block),
+                                   trend_last_block)
+    return stage_write(features, table, root)
