@@ -528,7 +528,7 @@ def dense_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stage_write(op(_model_ready_plan(spark, data_dir), _forecast_month(spark, data_dir)), "split_train_score",
                        partition_by=["split"])
     train = R.assemble(rows.where("split = 'train'"), MODEL_FEATURES, "label")
-    model, _ = fit_and_report(R.gbt_regressor(), train, "dense gbt")
+    model, _ = fit_and_report(R.gbt_regressor(), train, "dense gbt", fold=False)
     pairs = R.predict_clipped(model, R.assemble(rows.where("split = 'score'"), MODEL_FEATURES, keep=[SHOP, ITEM]),
                               keep=[SHOP, ITEM])
     scored = S.cleaned_requests(spark, data_dir).join(pairs, [SHOP, ITEM])
