@@ -3,13 +3,13 @@
 A text's prefix array holds the hash of each of its prefixes. Any two spans, of one text or two, are compared from four
 entries, so the longest stretch that two texts share from a place on is found by binary search. The
 last entry is the digest that equal texts share; the likeness of two fingerprints is the part of the longer text that
-their common beginning and end cover.
+stretches common to both texts, in the same order, cover.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,12 @@ from panelcast.llm.common import read_corpus
 # Two prime moduli 2^31 - 1 and 2^31 - 19 with a base for each; sums of 2^33 terms below 2^31 fit 64 bits.
 MODULI = ((1 << 31) - 1, (1 << 31) - 19)
 BASES = (1_000_003, 786_433)
+# Code points of the spans looked up to find where two texts agree again; no common stretch of twice as many is missed.
+SPAN = 16
+# Places of the table that sorts out most spans without a partner; a power of two.
+SIEVE = 1 << 18
+# Behind every place of every text.
+NEVER = np.iinfo(np.int64).max
 # Stretches of the doc_id order per shuffle partition, which evens out the partitions.
 STRETCHES = 4
 
@@ -40,6 +46,15 @@ class Powers:
         return self.rows
 
 
+def longest(agrees: Callable[[int], bool], at_most: int) -> int:
+    """The greatest length up to ``at_most`` that agrees, given that all shorter ones do too."""
+    low, high = 0, at_most
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if agrees(middle) else (low, middle - 1)
+    return low
+
+
 class PrefixHashes:
     """The prefix array of one text: entry i hashes its first i code points."""
 
@@ -68,29 +83,76 @@ class PrefixHashes:
                 return False
         return True
 
-    def common_start(self, other: PrefixHashes) -> int:
-        """Length of the longest common beginning."""
-        low, high = 0, min(self.size, other.size)
-        while low < high:
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if self.same_span(0, other, 0, middle) else (low, middle - 1)
-        return low
-
-    def common_end(self, other: PrefixHashes, at_most: int) -> int:
-        """Length of the longest common ending of up to ``at_most`` code points."""
-        low, high = 0, at_most
-        while low < high:
-            middle = (low + high + 1) // 2
-            same = self.same_span(self.size - middle, other, other.size - middle, middle)
-            low, high = (middle, high) if same else (low, middle - 1)
-        return low
+    def common_start(self, other: PrefixHashes, start: int = 0, other_start: int = 0) -> int:
+        """Length of the longest stretch that both texts share from the given places on."""
+        return longest(lambda length: self.same_span(start, other, other_start, length),
+                       min(self.size - start, other.size - other_start))
+
+    def common_end(self, other: PrefixHashes, at_most: int, end: int | None = None, other_end: int | None = None) -> int:
+        """Length of the longest stretch of up to ``at_most`` code points that both share before the given places."""
+        end, other_end = self.size if end is None else end, other.size if other_end is None else other_end
+        return longest(lambda length: self.same_span(end - length, other, other_end - length, length), at_most)
+
+    def span_keys(self, starts: np.ndarray, row: int, reach: int) -> np.ndarray:
+        """Hashes under one modulus of the spans from ``starts`` on, lifted to the power ``reach`` to be comparable."""
+        modulus, sums = np.uint64(MODULI[row]), self.sums[row]
+        spans = (sums[starts + SPAN] + modulus - sums[starts]) % modulus
+        return spans * self.powers.upto(reach + 1)[row, reach - starts] % modulus
+
+    def common_spans(self, other: PrefixHashes, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Spans of this text that are blocks of the other, leaving out ``start`` and ``end`` code points of both.
+
+        Returns their places, their numbers among the distinct blocks, and all blocks as number * other.size + place,
+        closed by ``NEVER``.
+        """
+        mine = np.arange(start, self.size - end - SPAN + 1)
+        blocks = np.arange(start, other.size - end - SPAN + 1, SPAN)
+        reach, mask = max(self.size, other.size), np.uint64(SIEVE - 1)
+        wanted, keys = other.span_keys(blocks, 0, reach), self.span_keys(mine, 0, reach)
+        sieve = np.zeros(SIEVE, bool)
+        sieve[wanted & mask] = True
+        held = np.flatnonzero(sieve[keys & mask])
+        mine, shift = mine[held], np.uint64(31)
+        keys = keys[held] << shift | self.span_keys(mine, 1, reach)
+        distinct, numbers = np.unique(wanted << shift | other.span_keys(blocks, 1, reach), return_inverse=True)
+        number = np.searchsorted(distinct, keys)
+        held = np.flatnonzero(np.append(distinct, np.uint64(1 << 63))[number] == keys)
+        return mine[held], number[held], np.append(np.sort(numbers * other.size + blocks), NEVER)
+
+    def common_between(self, other: PrefixHashes, start: int, end: int) -> int:
+        """Code points in stretches that both share in the same order between ``start`` and ``end`` ones at their ends.
+
+        Where the texts part, they go on at the common span for which the fewest code points are skipped.
+        """
+        if min(self.size, other.size) - start - end < SPAN:
+            return 0
+        places, numbers, blocks = self.common_spans(other, start, end)
+        total, mine, theirs = 0, start, start
+        while True:
+            first, count, best = int(np.searchsorted(places, mine)), 16, None
+            while first < len(places) and (best is None or places[first] - mine < best[0]):
+                some, lowest = places[first:first + count], numbers[first:first + count] * other.size
+                found = np.searchsorted(blocks, lowest + theirs)
+                partner = blocks[found] - lowest
+                skipped = np.where(partner < other.size, some - mine + partner - theirs, NEVER)
+                least = int(skipped.argmin())
+                if partner[least] < other.size and (best is None or skipped[least] < best[0]):
+                    best = int(skipped[least]), int(some[least]), int(partner[least])
+                first, count = first + count, 2 * count
+            if best is None:
+                return total
+            _, at, other_at = best
+            before = self.common_end(other, min(at - mine, other_at - theirs), at, other_at)
+            length = min(self.common_start(other, at, other_at), self.size - end - at, other.size - end - other_at)
+            total, mine, theirs = total + before + length, at + length, other_at + length
 
     def likeness(self, other: PrefixHashes) -> float:
-        """Share of the longer text covered by the common beginning and end; 1 exactly for equal texts."""
+        """Share of the longer text covered by stretches common to both in the same order; 1 exactly for equal texts."""
         if not max(self.size, other.size):
             return 1.0
         start = self.common_start(other)
-        return (start + self.common_end(other, min(self.size, other.size) - start)) / max(self.size, other.size)
+        end = self.common_end(other, min(self.size, other.size) - start)
+        return (start + self.common_between(other, start, end) + end) / max(self.size, other.size)
 
 
 def with_tail_of_next(text: str, following: str) -> str:
