@@ -26,6 +26,8 @@ BASES = (1_000_003, 786_433)
 SPAN = 16
 # Places of the table that sorts out most spans without a partner; a power of two.
 SIEVE = 1 << 18
+# Stands for a missing doc_id.
+LOWEST = -(1 << 63)
 # Behind every place of every text.
 NEVER = np.iinfo(np.int64).max
 # Stretches of the doc_id order per shuffle partition, which evens out the partitions.
@@ -161,6 +163,29 @@ def with_tail_of_next(text: str, following: str) -> str:
     return text[:len(text) - third] + following[:third]
 
 
+def stretch_tops(docs: DataFrame, count: int) -> list[int]:
+    """The greatest doc_id of each of about ``count`` stretches of similar size, rising; a missing id counts as ``LOWEST``.
+
+    Quantiles are doubles, which miss ids beyond 2^53, so they only deal out the ids whose maxima are taken.
+    """
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
+    shares = [i / count for i in range(1, count + 1)]
+    rough = sorted({min(int(x), (1 << 63) - 1) for x in ids.approxQuantile("doc_id", shares, 0.2 / count)})
+
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds, tops = np.array(rough, np.int64), np.full(len(rough) + 1, LOWEST)
+        held = np.zeros(len(tops), bool)
+        for batch in batches:
+            key = batch.column(0).fill_null(LOWEST).to_numpy(zero_copy_only=False)
+            stretch = np.searchsorted(bounds, key)
+            np.maximum.at(tops, stretch, key)
+            held[stretch] = True
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(held)), pa.array(tops[held])], ["stretch", "top"])
+
+    tops = ids.mapInArrow(highest, "stretch long, top long").groupBy("stretch").agg(F.max("top").alias("top"))
+    return sorted(row.top for row in tops.collect())
+
+
 def in_order_with_next(docs: DataFrame) -> DataFrame:
     """(stretch, follows, doc_id, packed text), laid out so that each row's next document is the row behind it.
 
@@ -169,18 +194,13 @@ def in_order_with_next(docs: DataFrame) -> DataFrame:
     compressed. Rows without a doc_id come last; among equal ids the order is that of their texts.
     """
     spark = docs.sparkSession
-    lowest = -(1 << 63)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / (parts * STRETCHES) for i in range(1, parts * STRETCHES + 1)]
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
-    highest = ids.agg(F.max("doc_id")).first()[0]
-    tops = sorted({int(x) for x in ids.approxQuantile("doc_id", shares, 0.2 / len(shares))} | {highest}
-                  if highest is not None else {lowest})
+    tops = stretch_tops(docs, parts * STRETCHES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, bounds = zstandard.ZstdCompressor(level=1), np.array(tops, np.int64)
         for batch in batches:
-            key = batch.column(0).fill_null(lowest).to_numpy(zero_copy_only=False)
+            key = batch.column(0).fill_null(LOWEST).to_numpy(zero_copy_only=False)
             packed = pa.array([packer.compress(text.as_py() or b"") for text in batch.column(1)], pa.binary())
             stretch = np.searchsorted(bounds, key)
             behind = np.flatnonzero(bounds[stretch] == key)
