@@ -16,12 +16,19 @@ from panelcast.llm.spans import once, replace_matches
 DEFAULT_KEY = "change-me"
 ROUNDS = 8
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"
+# Punctuation before an address, as in _ann@example.com_, is matched with it but stays.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# 13 to 19 digits, in one piece or grouped as on cards: by fours, or 4-6-4 and 4-6-5.
+CARD = (r"(?<![0-9])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}(?:[ -]?[0-9]{1,3}(?![0-9A-Za-z@_]|[ .,/-][0-9]))?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+        r"|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,3}(?![0-9A-Za-z@_]|[ .,/-][0-9])|[0-9]{13,19})(?![0-9])")
 PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# Without country code or brackets: 3-3-4 digits, or an area code with its leading zero and 5 to 8 digits or pairs.
+NATIONAL = (r"(?<![0-9A-Za-z])(?<![0-9][.,/-])(?:(?:1[ .-])?(?:[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|[2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4})"
+            r"|0[1-9][0-9]{1,3}(?:[ /-][0-9]{5,8}|[ -][0-9]{3,4}[ -][0-9]{3,4})|0[1-9](?:[ .-][0-9]{2}){4})(?![0-9]|[.,/-][0-9])")
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9.-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2})(?![0-9]|[.-][0-9])"
-PERSONAL = f"{EMAIL}|{CARD}|{PHONE}|{ADDRESS}|{DATE}"
+DATE = (r"(?<![0-9.-])(?:(?:19|20)[0-9]{2}-[01]?[0-9]-[0-3]?[0-9]|[0-3]?[0-9]\.[01]?[0-9]\.(?:19|20)[0-9]{2}"
+        r"|(?<!/)(?:(?:19|20)[0-9]{2}/[01]?[0-9]/[0-3]?[0-9]|[0-3]?[0-9]/[0-3]?[0-9]/(?:19|20)[0-9]{2})(?!/))(?![0-9]|[.-][0-9])")
+PERSONAL = f"{EMAIL}|{CARD}|{PHONE}|{ADDRESS}|{DATE}|{NATIONAL}"
 # A character that every match holds; texts without one are not searched further.
 PERSONAL_SIGN = "[0-9@]"
 
@@ -107,11 +114,20 @@ def only_digits(text: Column) -> Column:
 def pseudonym(match: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``; values that fail their format's check stay as they are."""
 
+    def valid(digits: Column) -> Column:
+        return luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+
     def new_card(digits: Column) -> Column:
-        payload = F.substring(digits, 1, 15)
-        completed = once(permute_text(payload, f"{key}|card"), lambda new: F.concat(new, luhn_digit(new)))
-        return F.when(luhn_digit(payload) == F.substring(digits, 16, 1),
-                      once(completed, lambda new: respaced(new, match))).otherwise(match)
+        # Up to three digits behind a card of 16 may be no part of it; they stay then.
+        apart = match.rlike("^[0-9]{4}(?:[ -]?[0-9]{4}){3}[ -]")
+        size = F.when(apart & valid(F.substring(digits, 1, 16)), 16).when(valid(digits), F.length(digits))
+
+        def renumber(count: Column) -> Column:
+            new = once(permute_text(F.substring(digits, F.lit(1), count - 1), f"{key}|card"),
+                       lambda payload: F.concat(payload, luhn_digit(payload)))
+            return once(F.concat(new, F.substring(digits, count + 1, F.length(digits))), lambda made: respaced(made, match))
+
+        return once(size, lambda count: F.when(count > 0, renumber(count)).otherwise(match))
 
     country = F.regexp_extract(match, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     number = F.substring(match, F.length(country) + 1, F.length(match))
@@ -124,17 +140,27 @@ def pseudonym(match: Column, key: str) -> Column:
     address = F.when(F.array_max(octets) > 255, match).otherwise(once(new_value, lambda n: F.concat_ws(
         ".", *(F.shiftright(n, shift).bitwiseAND(F.lit(255).cast("long")).cast("string") for shift in (24, 16, 8, 0)))))
 
-    def dated(form: str) -> Column:
-        day = F.datediff(F.to_date(F.try_to_timestamp(match, F.lit(form))), F.lit(FIRST_DAY).cast("date"))
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, DAY_HALVES, f"{key}|date").cast("int"))
-        return F.coalesce(F.date_format(new, form), match)
+    # Of dates with slashes, the month comes first unless the first number is too high for one.
+    padded = match.rlike("^(?:[0-9]{4}.[0-9]{2}.[0-9]{2}|[0-9]{2}.[0-9]{2}.[0-9]{4})$")
+    month, day = F.when(padded, "MM").otherwise("M"), F.when(padded, "dd").otherwise("d")
+    form = (F.when(match.rlike("^[0-9]{4}-"), F.concat_ws("-", F.lit("yyyy"), month, day))
+            .when(match.rlike("^[0-9]{4}/"), F.concat_ws("/", F.lit("yyyy"), month, day))
+            .when(match.contains("."), F.concat_ws(".", day, month, F.lit("yyyy")))
+            .when(F.split_part(match, F.lit("/"), F.lit(1)).try_cast("int") > 12, F.concat_ws("/", day, month, F.lit("yyyy")))
+            .otherwise(F.concat_ws("/", month, day, F.lit("yyyy"))))
+
+    def dated(form: Column) -> Column:
+        number = F.datediff(F.to_date(F.try_to_timestamp(match, form)), F.lit(FIRST_DAY).cast("date"))
+        new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(number, DAY_HALVES, f"{key}|date").cast("int"))
+        return F.coalesce(F.call_function("date_format", new, form), match)
 
     local, domain = F.split_part(match, F.lit("@"), F.lit(1)), F.split_part(match, F.lit("@"), F.lit(2))
     # A letter's case doesn't tell addresses apart, so both spellings get the same pseudonym.
-    email = F.concat(permute_text(F.lower(local), f"{key}|email"), F.lit("@"), domain)
+    lead = F.regexp_extract(local, "^[._%+-]*", 0)
+    name = F.substring(F.lower(local), F.length(lead) + 1, F.length(local))
+    email = F.concat(lead, permute_text(name, f"{key}|email"), F.lit("@"), domain)
     return (F.when(match.contains("@"), email).when(match.rlike(f"^(?:{CARD})$"), once(only_digits(match), new_card))
-            .when(match.rlike(f"^(?:{ADDRESS})$"), address).when(match.rlike("^[0-9]{4}-"), dated("yyyy-MM-dd"))
-            .when(match.rlike(r"^[0-9]{2}\.[0-9]{2}\."), dated("dd.MM.yyyy")).otherwise(phone))
+            .when(match.rlike(f"^(?:{ADDRESS})$"), address).when(match.rlike(f"^(?:{DATE})$"), once(form, dated)).otherwise(phone))
 
 
 def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
