@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,9 +29,11 @@ from panelcast.llm.tokens import tokenizer_file
 from panelcast.llm.word_table import BLANK
 
 # Bounds of a block of documents. A single longer document is a block of its own.
-BLOCK_WORDS, BLOCK_DISTINCT, BLOCK_DOCUMENTS = 3_000_000, 400_000, 1 << 16
+BLOCK_WORDS, BLOCK_DISTINCT, BLOCK_DOCUMENTS = 3_000_000, 300_000, 1 << 16
 # A bitmap is kept as bits if over one in so many documents is in it, else as a list of places.
 DENSE = 16
+# Words that are encoded as one text; a call for each would take longer than its work.
+JOINED_WORDS = 256
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 BLOCKS = ("block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, "
@@ -42,7 +45,6 @@ class Tokenizers:
     """The two tokenizers of a worker: byte-level BPE ranks (A) and a SentencePiece model (B)."""
 
     def __init__(self, ranks_path: str, model_path: str):
-        import regex
         import sentencepiece
         import tiktoken
 
@@ -61,7 +63,36 @@ class Tokenizers:
         inside = {after for piece in pieces for before, after in zip(piece, piece[1:]) if before not in "▁ \n"}
         ends = "".join(sign for sign, own in ((" ", "▁"), ("\n", "\n")) if own not in inside)
         within = f"(?:(?![{ends}])[{BLANK}]+[^{BLANK}]*+)*+" if ends else ".*"
-        self.words = regex.compile(f"(?s)[{BLANK}]*+[^{BLANK}]++{within}|[{BLANK}]++").findall
+        # The standard library's patterns are thrice as fast here as the regex package's.
+        self.words = re.compile(f"(?s)[{BLANK}]*+[^{BLANK}]++{within}|[{BLANK}]++").findall
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words by A and by B, and whether each word has any: one that B changes has none."""
+        a, b, whole = [], [], []
+
+        def add(some: list[str]) -> None:
+            text = "".join(some)
+            # B puts a space before each text. Where a text has none, it starts with a line end, which joins no space.
+            pieces = self.b.encode(text.removeprefix(" "))[text[0] != " ":]
+            if b"".join(map(self.b_bytes.__getitem__, pieces)) == text.encode():
+                a.extend(self.a.encode_ordinary(text))
+                b.extend(pieces)
+                whole.extend([True] * len(some))
+            elif len(some) == 1:
+                whole.append(False)
+            else:
+                add(some[:len(some) // 2])
+                add(some[len(some) // 2:])
+
+        some: list[str] = []
+        for word in words:
+            some.append(word)
+            if len(some) == JOINED_WORDS or word[-1].isspace():  # white space would join the next word's
+                add(some)
+                some = []
+        if some:
+            add(some)
+        return np.array(a, np.int64), np.array(b, np.int64), np.array(whole, bool)
 
 
 @cache
@@ -70,13 +101,6 @@ def worker_tokenizers(ranks_path: str, model_path: str) -> Tokenizers:
     return Tokenizers(ranks_path, model_path)
 
 
-def flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
-    """All values of ``lists`` in a row, and the list that each comes from."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    values = np.fromiter((value for own in lists for value in own), np.int64, int(sizes.sum()))
-    return values, np.repeat(np.arange(len(lists)), sizes)
-
-
 def spread_over(owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and number of the rows of each of ``count`` owners, for rows sorted by ``owner``."""
     sizes = np.bincount(owner, minlength=count)
@@ -105,16 +129,11 @@ class AlignedWords:
 
     def __init__(self, words: list[str], tokenizers: Tokenizers):
         n, t = len(words), tokenizers
-        texts = [word.encode() for word in words]
-        a = t.a.encode_ordinary_batch(words, num_threads=1)
-        # B puts a space before each text. A word without one starts with a line end, which joins no space.
-        b = [ids if word[0] == " " else ids[1:] for word, ids in zip(words, t.b.encode(
-            [word.removeprefix(" ") for word in words], num_threads=1))]
-        whole = np.fromiter((own == b"".join([t.b_bytes[i] for i in found]) and own == b"".join([t.a_bytes[i] for i in other])
-                             for own, found, other in zip(texts, b, a)), bool, n)
-        self.whole = whole
-        a, b = ([ids if fine else [] for ids, fine in zip(side, whole)] for side in (a, b))
-        (a, a_word), (b, b_word) = flat(a), flat(b)
+        ends = np.cumsum(np.fromiter((len(word.encode()) for word in words), np.int64, n))
+        a, b, self.whole = t.encode(words)
+        a_size = np.where(self.whole, np.diff(ends, prepend=0), 0)
+        ends = np.cumsum(a_size)
+        a_word, b_word = (np.searchsorted(ends, np.cumsum(size[ids])) for size, ids in ((t.a_size, a), (t.b_size, b)))
         a_end, b_end = np.cumsum(t.a_size[a]), np.cumsum(t.b_size[b])
         cuts = np.intersect1d(a_end, b_end, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_end), np.searchsorted(cuts, b_end)
