@@ -7,17 +7,21 @@ different values get different pseudonyms, and equal values stay equal in every
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus
 from panelcast.llm.spans import once, replace_matches
 
-DEFAULT_KEY = "change-me"
+# Session setting that holds the secret key. Pseudonyms made with the default key can be reversed by anyone.
+KEY_CONF, DEFAULT_KEY = "spark.panelcast.pseudonymKey", "change-me"
 ROUNDS = 8
 
-# Punctuation before an address, as in _ann@example.com_, is matched with it but stays.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Punctuation before an address, as in _ann@example.com_, is matched with it but stays. Mail allows 64 characters before the
+# @ and 127 labels after it.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}"
 # 13 to 19 digits, in one piece or grouped as on cards: by fours, or 4-6-4 and 4-6-5.
 CARD = (r"(?<![0-9])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}(?:[ -]?[0-9]{1,3}(?![0-9A-Za-z@_]|[ .,/-][0-9]))?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
         r"|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,3}(?![0-9A-Za-z@_]|[ .,/-][0-9])|[0-9]{13,19})(?![0-9])")
@@ -163,13 +167,22 @@ def pseudonym(match: Column, key: str) -> Column:
             .when(match.rlike(f"^(?:{ADDRESS})$"), address).when(match.rlike(f"^(?:{DATE})$"), once(form, dated)).otherwise(phone))
 
 
-def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The session's secret key; without one, a warning and the default key."""
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        logging.getLogger("panelcast").warning("%s is not set: pseudonyms made with the default key are not protected", KEY_CONF)
+    return key or DEFAULT_KEY
+
+
+def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; rows, other columns and their order stay as they are.
 
-    Whoever holds ``key`` can link values across runs. A null or empty text stays as it is, and text without
+    Unless given, ``key`` is the session's (see ``session_key``). Whoever holds ``key`` can link values across runs. A null or empty text stays as it is, and text without
     personal data is returned unchanged.
     """
-    replaced = replace_matches(F.col("text"), PERSONAL, lambda match: pseudonym(match, key))
+    secret = key or session_key(docs.sparkSession)
+    replaced = replace_matches(F.col("text"), PERSONAL, lambda match: pseudonym(match, secret))
     return docs.withColumn("text", F.when(F.col("text").rlike(PERSONAL_SIGN), replaced).otherwise(F.col("text")))
 
 

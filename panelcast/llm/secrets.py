@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_corpus
-from panelcast.llm.spans import match_spans
+from panelcast.llm.spans import match_spans, once, replace_matches
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 # The name and sign that come before an assigned value, which may itself contain signs and names.
@@ -22,13 +22,16 @@ ASSIGNED_LENGTH = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"[0-9a-f]{32,}"
 
+# Stands for each character of an assignment that was found; texts hold no such character.
+MASK = "\uffff"
+
 WINDOW = 20
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=\uffff-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}+(?!\uffff)" % WINDOW)
 # (character class, least entropy in bits of a window) in the order in which a candidate is classified.
 CLASS_ENTROPY = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.9), (r"^[A-Za-z0-9]+$", 3.6), (r".", 3.8))
 # Strings that look random but are public: UUIDs, digests named as such, dated paths, data-format markers.
 ALLOWED = (r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-           r"^(?i:md5|sha1|sha256|sha512|integrity)[-_=]", r"/[12][0-9]{3}/[01]?[0-9]/", r"^[A-Za-z]+(?:[-_/][A-Za-z]+)*[0-9]{0,4}$")
+           r"^(?i:md5|sha1|sha256|sha512|integrity)[-_=]", r"/[12][0-9]{3}/[01]?[0-9]/", r"^[A-Za-z]++(?:[-_/][A-Za-z]++)*+[0-9]{0,4}$")
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -41,23 +44,27 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
-    def counted(state: Column, place: Column) -> Column:
-        entering = F.ascii(F.substring(text, place, 1))
-        leaving = F.when(place > window, F.ascii(F.substring(text, place - window, 1))).otherwise(F.lit(-1))
+    def step(codes: Column) -> Column:
+        return F.transform(codes, lambda code, place: F.struct(
+            code.alias("entering"), F.coalesce(F.get(codes, place - window), F.lit(-1)).alias("leaving"),
+            (place + 1 >= window).alias("whole")))
+
+    def counted(state: Column, now: Column) -> Column:
+        entering, leaving = now["entering"], now["leaving"]
         had, left = F.get(state["counts"], entering), F.get(state["counts"], leaving)
-        same = entering == leaving
-        total = F.when(same, state["sum"]).otherwise(
+        total = F.when(entering == leaving, state["sum"]).otherwise(
             state["sum"] + weight(had + 1) - weight(had)
             + F.when(leaving >= 0, weight(left - 1) - weight(left)).otherwise(F.lit(0.0)))
         counts = F.transform(state["counts"], lambda n, code: n + (code == entering).cast("int")
                              - (code == leaving).cast("int"))
-        entropy = F.when(place >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
+        entropy = F.when(now["whole"], F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
         return F.struct(counts.alias("counts"), total.alias("sum"),
                         F.greatest(state["highest"], entropy).alias("highest"))
 
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(0.0).alias("highest"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, counted, lambda state: state["highest"])
+    codes = F.transform(F.slice(F.split(text, ""), F.lit(1), F.length(text)), F.ascii)
+    return F.aggregate(once(codes, step), start, counted, lambda state: state["highest"])
 
 
 def is_random(text: Column) -> Column:
@@ -78,12 +85,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``random`` those of kind entropy that touch no known span. Places count code points. A null or empty text has none.
     """
     text = F.coalesce("text", F.lit(""))
-    assigned = F.filter(match_spans(text, ASSIGNMENT, "assign"), lambda span: F.length(
-        F.regexp_replace(span["text"], ASSIGNED_NAME, "")) >= ASSIGNED_LENGTH)
+
+    def assigns(match: Column) -> Column:
+        return F.length(F.regexp_replace(match, ASSIGNED_NAME, "")) >= ASSIGNED_LENGTH
+
+    assigned = F.filter(match_spans(text, ASSIGNMENT, "assign"), lambda span: assigns(span["text"]))
     known = F.concat(assigned, match_spans(text, ACCESS_KEY, "access"), match_spans(text, HEXADECIMAL, "hex"))
-    found = docs.select("doc_id", known.alias("known"), match_spans(text, CANDIDATE, "entropy").alias("candidates"))
-    fresh = F.filter("candidates", lambda span: ~F.exists(
-        "known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])) & is_random(span["text"]))
+    rest = replace_matches(text, ASSIGNMENT, lambda match: F.when(assigns(match), F.repeat(F.lit(MASK), F.char_length(match)))
+                           .otherwise(match))
+    found = docs.select("doc_id", known.alias("known"), match_spans(rest, CANDIDATE, "entropy").alias("candidates"))
+    # Access keys and hexadecimal runs lie within one candidate.
+    fresh = F.filter("candidates", lambda span: ~span["text"].rlike(f"{ACCESS_KEY}|{HEXADECIMAL}") & is_random(span["text"]))
     return found.select("doc_id", "known", F.when(F.size("candidates") > 0, fresh).otherwise(F.col("candidates"))
                         .alias("random"))
 

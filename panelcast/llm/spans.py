@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,end:int,kind:string,text:string>>"
+# Matches whose places are added up together. Each step of an aggregate copies its state, so a state must stay short.
+TOGETHER = 256
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,17 +24,34 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
     """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
+    none = F.array().cast(SPAN)
+
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), F.lit(kind).alias("kind"),
+                        span["text"].alias("text"))
+
     def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        end = pair["gap"] + F.char_length(pair["match"])
+        span = F.struct(pair["gap"].alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("text"))
+        return F.struct((state["at"] + end).alias("at"), F.concat(state["spans"], F.array(moved(span, state["at"]))).alias("spans"))
+
+    def add_size(state: Column, part: Column) -> Column:
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def parts(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pairs) / TOGETHER).cast("int"))
+        return F.transform(numbers, lambda number: F.aggregate(
+            F.slice(pairs, number * TOGETHER + 1, F.lit(TOGETHER)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+
+    def whole(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), add_size,
+                             lambda state: state["starts"])
+        return F.flatten(F.zip_with(parts, starts, lambda part, start: F.transform(part["spans"], lambda span: moved(span, start))))
 
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found,
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), add,
-                        lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPAN))
+                       lambda gap, match: F.struct(F.char_length(gap).alias("gap"), match.alias("match")))
+    spans = once(once(pairs, parts), whole)
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
 
 
 def replace_matches(text: Column, pattern: str, replacement: Callable[[Column], Column]) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -46,11 +47,9 @@ def word_splitter(path: str):
 
     A word takes one space before it along. Special tokens stand alone, since they end the text around them.
     """
-    import regex
-
-    special = [regex.escape(token.content) for token in worker_tokenizer(path).get_added_tokens_decoder().values()]
-    words = regex.compile(f" ?[{LATIN}]++(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-    fence = regex.compile(f"({'|'.join(special)})") if special else None
+    special = [re.escape(token.content) for token in worker_tokenizer(path).get_added_tokens_decoder().values()]
+    words = re.compile(f" ?[{LATIN}]++(?=[.,])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+    fence = re.compile(f"({'|'.join(special)})") if special else None
 
     def split(text: str) -> list[str]:
         parts = fence.split(text) if fence and "<|" in text else [text]
