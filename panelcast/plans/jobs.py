@@ -12,6 +12,7 @@ from panelcast.columns import BLOCK, CATEGORY, ITEM, KEY, SHOP, TARGET
 from panelcast.operators import aggregates as A
 from panelcast.operators import dimensions as DIM
 from panelcast.operators import launches as LA
+from panelcast.operators import lookalikes as LK
 from panelcast.operators import panel as P
 from panelcast.operators.encodings import ENCODINGS, lagged_mean_encoding
 from panelcast.operators.joins import broadcast_if_small
@@ -81,6 +82,18 @@ def item_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return DIM.item_platform(S.items(spark, data_dir))
 
 
+def new_item_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalogue item that never sold, the five sold items with the most similar names."""
+    items = S.items(spark, data_dir)
+    sold = S.cleaned_sales(spark, data_dir).select(ITEM).distinct().checkpoint(eager=True)
+    return LK.item_lookalikes(items.join(sold, ITEM, "left_anti"), items.join(sold, ITEM, "left_semi"))
+
+
+def item_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of an item's name, weighted by how rare it is in the catalogue."""
+    return LK.item_text_features(S.items(spark, data_dir))
+
+
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code of each distinct platform string: its rank in code-point order."""
     return DIM.label_encode(DIM.item_platform(S.items(spark, data_dir)), "platform")
