@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import BLOCK, COUNT, DATE, ITEM, PRICE, SALES_COLUMNS, SHOP
+from panelcast.operators.distributions import quantiles, value_counts
 
 NUMERIC_COLUMNS = (BLOCK, SHOP, ITEM, PRICE, COUNT)
-STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
+QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
 
 
 def rows_per_shop(raw: DataFrame) -> DataFrame:
@@ -35,35 +36,37 @@ def last_period(raw: DataFrame) -> DataFrame:
     return raw.agg(F.max(BLOCK).cast("int").alias("last_block"))
 
 
-def _stat_row(raw: DataFrame, quartiles) -> DataFrame:
+def _statistics(raw: DataFrame, quartiles=None) -> DataFrame:
+    """(column_name, statistic, value) from one pass over the rows; ``quartiles`` gives three more columns."""
     aggs = []
     for c in NUMERIC_COLUMNS:
         x = F.col(c).cast("double")
-        q = quartiles(x)
-        aggs += [F.count(x).cast("double").alias(f"{c}|count"), F.avg(x).alias(f"{c}|mean"),
-                 F.stddev_samp(x).alias(f"{c}|std"), F.min(x).alias(f"{c}|min"),
-                 q[0].alias(f"{c}|25%"), q[1].alias(f"{c}|50%"), q[2].alias(f"{c}|75%"),
-                 F.max(x).alias(f"{c}|max")]
-    return raw.agg(*aggs)
-
-
-def _long(row: DataFrame) -> DataFrame:
+        values = {"count": F.count(x).cast("double"), "mean": F.avg(x), "std": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)}
+        aggs += [value.alias(f"{c}|{name}") for name, value in (values | (quartiles(x) if quartiles else {})).items()]
+    row = raw.agg(*aggs)
     pairs = ", ".join(f"'{c.split('|')[0]}', '{c.split('|')[1]}', `{c}`" for c in row.columns)
     return row.selectExpr(f"stack({len(row.columns)}, {pairs}) AS (column_name, statistic, value)")
 
 
-def describe(raw: DataFrame) -> DataFrame:
+def describe(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
-    NULL and NaN are left out (read NaN as NULL). Quartiles are exact
-    (``percentile`` keeps one counter per distinct value).
+    NULL and NaN are left out (read NaN as NULL). Quartiles are exact: values are counted and sorted over many
+    tasks. A column without values has NULL quartiles.
     """
-    return _long(_stat_row(raw, lambda x: [F.percentile(x, q) for q in (0.25, 0.5, 0.75)]))
+    counted = value_counts(raw, NUMERIC_COLUMNS, {"rows": F.lit(True)})
+    found = quantiles(counted, QUARTILES.values(), partitions)
+    names = F.create_map(*[F.lit(x) for name, share in QUARTILES.items() for x in (share, name)])
+    spark = raw.sparkSession
+    wanted = spark.range(1).select(F.explode(F.array(*map(F.lit, NUMERIC_COLUMNS))).alias("name")).select(
+        "name", F.explode(F.array(*map(F.lit, QUARTILES.values()))).alias("share"))
+    return _statistics(raw).unionByName(wanted.join(found, ["name", "share"], "left").select(
+        F.col("name").alias("column_name"), names[F.col("share")].alias("statistic"), "value"))
 
 
 def approx_describe(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """As ``describe`` with quartiles from a bounded-memory sketch (rank error about 1/accuracy)."""
-    return _long(_stat_row(raw, lambda x: [F.percentile_approx(x, q, accuracy) for q in (0.25, 0.5, 0.75)]))
+    return _statistics(raw, lambda x: {name: F.percentile_approx(x, q, accuracy) for name, q in QUARTILES.items()})
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from panelcast import defaults as D
 from panelcast.columns import BLOCK, CATEGORY, ITEM, SHOP, TARGET
 from panelcast.functions.columns import days_in_month, month_of_year
+from panelcast.operators.distributions import feature_drift_sql
 from panelcast.operators.encodings import attach_rollup, rollup_means
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.panel import pair_first, with_exact_lags
@@ -198,6 +199,10 @@ MODEL_READY_TABLE_SQL = "SELECT " + ", ".join(
 ) + f" FROM ({FEATURE_TABLE_SQL}) WHERE date_block_num > {D.WARMUP_LAST_BLOCK}"
 
 
+FEATURE_DRIFT_REPORT_SQL = feature_drift_sql(MODEL_READY_TABLE_SQL, [c for c in MODEL_FEATURES if c not in DIMENSION_COLUMNS],
+                                             DIMENSION_COLUMNS, D.FORECAST_BLOCK)
+
+
 def feature_subset_sql(columns) -> str:
     """Key plus ``columns`` of the feature table oracle."""
     return f"SELECT date_block_num, shop_id, item_id, {', '.join(columns)} FROM ({FEATURE_TABLE_SQL})"

@@ -367,6 +367,17 @@ def split_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*_SPLIT_COLUMNS)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution in the forecast month departs from the training months."""
+    from panelcast.operators.distributions import feature_drift
+    from panelcast.operators.splits import split_train_score as op
+    from panelcast.plans.features import DIMENSION_COLUMNS, MODEL_FEATURES
+
+    rows = op(_model_ready_plan(spark, data_dir), _forecast_month(spark, data_dir))
+    numbers = [c for c in MODEL_FEATURES if c not in DIMENSION_COLUMNS]
+    return stage_write(feature_drift(rows, numbers, DIMENSION_COLUMNS), "feature_drift")
+
+
 def _monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.monthly_price_and_sales(TB.read_sales(spark, data_dir)).checkpoint(eager=True)
 
