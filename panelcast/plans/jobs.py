@@ -705,6 +705,30 @@ def _dense_backtest(spark: SparkSession, data_dir: str, estimator, name: str) ->
     return stage_write(out, f"backtest_{name}")
 
 
+def forecast_error_by_segment(spark: SparkSession, data_dir: str, estimator=None) -> DataFrame:
+    """For which shops and item categories the dense boosted model errs in the last month, next to the previous month's sales.
+
+    Price and revenue baselines, like the model, know the months before the last two only.
+    """
+    import logging
+
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_split, segment_errors
+    from panelcast.operators.splits import split_train_valid_test as op
+    from panelcast.plans.features import MODEL_FEATURES
+
+    last = S.history_end(spark, data_dir)
+    splits = op(model_ready(feature_table_cutoff(spark, data_dir)), last - 1, last)
+    model = fit_split(estimator or R.gbt_regressor(), splits, MODEL_FEATURES)
+    keep = [SHOP, "_category", "_previous"]
+    test = splits.where("split = 'test'").withColumns({"_category": F.col(CATEGORY), "_previous": F.col(f"{TARGET}_lag_1")})
+    scored = R.predict_clipped(model, R.assemble(test, MODEL_FEATURES, "label", keep=keep), keep=keep)
+    scored = scored.checkpoint(eager=True)
+    logging.getLogger("panelcast").info("last month: RMSE %.5f, of the training mean %.5f", R.rmse_value(scored), R.mean_rmse(
+        splits.where("split = 'train'"), scored))
+    return stage_write(segment_errors(scored, {"shop": SHOP, "category": "_category"}, R.LABEL, "_previous"), "forecast_errors")
+
+
 def dense_gbt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on the dense table's training months; RMSE per split."""
     from panelcast.models.regression import gbt_regressor
