@@ -48,6 +48,9 @@ XBOX_PREFIX_LENGTH = 8
 # Marker for a name without the bracket or parenthesis a tag needs.
 NO_TAG = "0"
 
+# Panel rows that one task holds.
+PANEL_ROWS_PER_TASK = 1_000_000
+
 # Days of each calendar month, January first; February is always 28.
 DAYS_IN_MONTH = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 

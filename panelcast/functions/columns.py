@@ -73,8 +73,3 @@ def month_of_year(block="date_block_num") -> Column:
 def days_in_month(month, days=D.DAYS_IN_MONTH) -> Column:
     """Length of a calendar month from the fixed table (February has 28 days)."""
     return F.get(F.array(*[F.lit(int(d)) for d in days]), as_col(month)).cast("int")
-
-
-def safe_ratio(numerator, denominator) -> Column:
-    """numerator / denominator, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(as_col(numerator), as_col(denominator))

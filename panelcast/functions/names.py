@@ -24,8 +24,8 @@ def token(c, n: int) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove whitespace at both ends (Spark's trim removes spaces only)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    """Remove white space of every kind at both ends, no-break spaces included (Spark's trim removes spaces only)."""
+    return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def after_first(c, marker: str) -> Column:

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import BLOCK, COUNT, ITEM, PRICE, SHOP, TARGET
 from panelcast.functions.columns import revenue
-from panelcast.operators.clean import CLEAN_SALES_SQL
+from panelcast.operators.clean import CLEAN_SALES_SQL, remap_shops, within_bounds, zero_returns
+
+# Prices are added up exactly, so that equal means are equal.
+PRICE_TYPE = "decimal(14,2)"
 
 
 def _upto(df: DataFrame, last_block: int | None) -> DataFrame:
@@ -23,6 +26,18 @@ def monthly_sales(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy(BLOCK, SHOP, ITEM).agg(F.sum(COUNT).alias(TARGET))
 
 
+def monthly_facts(sales: DataFrame) -> DataFrame:
+    """All that the panel and its trends need of the sales, in one pass and one row per (block, shop, item).
+
+    Besides the monthly total of ``monthly_sales``: the prices' exact sum and number, and the revenue. ``sales`` may be raw or
+    cleaned. Rows that cleaning drops add nothing, but their keys stay with ``price_rows`` 0, so the latest month shows.
+    """
+    ok, merged = F.col("_ok"), remap_shops(zero_returns(sales.withColumn("_ok", within_bounds())))
+    return merged.groupBy(BLOCK, SHOP, ITEM).agg(
+        F.sum(F.when(ok, F.col(COUNT))).alias(TARGET), F.sum(F.when(ok, F.col(PRICE)).cast(PRICE_TYPE)).alias("price_sum"),
+        F.count_if(ok).alias("price_rows"), F.sum(F.when(ok, revenue(PRICE, COUNT))).alias("revenue"))
+
+
 def monthly_price_and_sales(raw: DataFrame) -> DataFrame:
     """Per key of the raw sales: unweighted mean price and summed quantity (0 when all NULL)."""
     return raw.groupBy(BLOCK, SHOP, ITEM).agg(

@@ -53,7 +53,7 @@ def unlagged_group_mean(panel: DataFrame, group, name: str, max_rows: int = D.BR
     if ITEM in group:
         w = Window.partitionBy(BLOCK, *group)
         return panel.withColumn(name, F.when(present, F.avg(TARGET).over(w)))
-    means = (panel.filter(present).groupBy(BLOCK, *group).agg(F.avg(TARGET).alias(name)))
+    means = panel.filter(present).groupBy(BLOCK, *group).agg(F.avg(TARGET).alias(name)).checkpoint(eager=True)
     side, _ = broadcast_if_small(means, max_rows)
     return panel.join(side, on=[BLOCK, *group], how="left")
 

@@ -17,10 +17,3 @@ def broadcast_if_small(small: DataFrame, max_rows: int = D.BROADCAST_MAX_ROWS) -
     """
     n = small.count()
     return (F.broadcast(small), True) if n <= max_rows else (small, False)
-
-
-def checked_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                 max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``big.join(small)`` with ``small`` broadcast only when its size is checked."""
-    side, _ = broadcast_if_small(small, max_rows)
-    return big.join(side, on=on, how=how)

@@ -9,7 +9,7 @@ target, and parallelism follows the items rather than the 34 blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast import defaults as D
@@ -28,24 +28,27 @@ def shop_months(monthly: DataFrame) -> DataFrame:
     return monthly.select(BLOCK, SHOP).distinct()
 
 
-def grid_partitions(df: DataFrame) -> int:
-    """Partitions for the rows that generate the grid.
+def grid_rows(monthly: DataFrame) -> int:
+    """Rows of the grid, known from the shops and items of each month before it is built."""
+    sizes = monthly.groupBy(BLOCK).agg((F.countDistinct(SHOP) * F.countDistinct(ITEM)).alias("rows"))
+    return sizes.agg(F.sum("rows")).first()[0] or 0
 
-    The grid is about #shops times larger than its generating rows, so the
-    count follows the session's shuffle setting rather than the (small) input
-    size that adaptive execution would coalesce to.
+
+def panel_partitions(spark: SparkSession, rows: int, per_task: int = D.PANEL_ROWS_PER_TASK) -> int:
+    """Partitions for ``rows`` panel rows: ``per_task`` in each, and work for every core.
+
+    Adaptive execution would go by the rows that generate the grid, of which there are far fewer.
     """
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(-(-rows // per_task), int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def item_months(monthly: DataFrame) -> DataFrame:
     """One row per (block, item) with the map shop -> monthly total.
 
     The map holds at most one entry per shop active in the block. The rows are
-    hash-partitioned explicitly (see ``grid_partitions``).
+    hash-partitioned by the size of the grid that they generate.
     """
-    return monthly.repartition(grid_partitions(monthly), BLOCK, ITEM).groupBy(BLOCK, ITEM).agg(
+    return monthly.repartition(panel_partitions(monthly.sparkSession, grid_rows(monthly)), BLOCK, ITEM).groupBy(BLOCK, ITEM).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(SHOP), F.col(TARGET)))).alias(_SOLD))
 
 
@@ -64,8 +67,9 @@ def _cross_per_block(items: DataFrame, shops: DataFrame, max_rows: int, salt_buc
 
 
 def period_grid(monthly: DataFrame, max_rows: int = D.BROADCAST_MAX_ROWS, salt_buckets: int = 64) -> DataFrame:
-    """(block, shop, item) for every shop and item active in the block."""
-    items = monthly.select(BLOCK, ITEM).repartition(grid_partitions(monthly), BLOCK, ITEM).distinct()
+    """(block, shop, item) for every shop and item active in the block. ``monthly`` is read several times and best stored."""
+    parts = panel_partitions(monthly.sparkSession, grid_rows(monthly))
+    items = monthly.select(BLOCK, ITEM).repartition(parts, BLOCK, ITEM).distinct()
     return _cross_per_block(items, shop_months(monthly), max_rows, salt_buckets).select(*KEY)
 
 
@@ -83,10 +87,10 @@ def forecast_rows(cleaned_requests: DataFrame, block: int = D.FORECAST_BLOCK) ->
             .select(F.lit(block).cast("int").alias(BLOCK), SHOP, ITEM, F.lit(0.0).alias(TARGET)))
 
 
-def full_panel(cleaned_sales: DataFrame, cleaned_requests: DataFrame, forecast_block: int = D.FORECAST_BLOCK,
+def full_panel(monthly: DataFrame, cleaned_requests: DataFrame, forecast_block: int = D.FORECAST_BLOCK,
                max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Dense history of clipped monthly sales plus the forecast block's requested pairs."""
-    history = dense_history(monthly_sales(cleaned_sales.filter(F.col(BLOCK) < forecast_block)), max_rows)
+    """Dense history of clipped ``monthly`` totals plus the forecast block's requested pairs."""
+    history = dense_history(monthly.filter(F.col(BLOCK) < forecast_block), max_rows)
     return history.unionByName(forecast_rows(cleaned_requests, forecast_block))
 
 
@@ -121,11 +125,6 @@ def exact_lag(c, k: int, pair=PAIR, period: str = BLOCK) -> Column:
     return F.max(col).over(pair_window(pair, period).rangeBetween(-k, -k))
 
 
-def row_exists(k: int, pair=PAIR, period: str = BLOCK) -> Column:
-    """True when the pair has a row exactly ``k`` periods earlier."""
-    return F.count(F.lit(1)).over(pair_window(pair, period).rangeBetween(-k, -k)) > 0
-
-
 def add_lags(df: DataFrame, column: str, lags=D.LAGS, pair=PAIR, period: str = BLOCK) -> DataFrame:
     """Adds ``<column>_lag_<k>`` for each k."""
     return with_exact_lags(df, {f"{column}_lag_{k}": (column, k) for k in lags}, pair, period)

@@ -19,29 +19,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import defaults as D
-from panelcast.columns import BLOCK, COUNT, ITEM, PRICE, SHOP
-from panelcast.functions.columns import revenue
-from panelcast.operators.panel import exact_lag, row_exists
+from panelcast.columns import BLOCK, ITEM, SHOP
+from panelcast.operators.panel import exact_lag
 
-_PRICE_DEC = "decimal(14,2)"
+_SUM_TYPE = "decimal(24,2)"
 FIRST_BLOCK = "_item_first_block"
 _DELTA = "_price_delta"
 _ZERO = "_price_delta_zero"
 
 
-def item_month_deltas(cleaned: DataFrame, last_block: int | None = None,
-                      history_before: int | None = None) -> DataFrame:
+def item_month_deltas(facts: DataFrame, last_block: int | None = None) -> DataFrame:
     """(block, item, delta, exactly zero) for every item-month with cleaned sales.
 
     delta(b, i) = (m(b, i) - a(i)) / a(i), with m the month mean and a the
     mean over history (up to ``last_block`` when given). Means come from
-    decimal sums and counts, and "exactly zero" compares
+    decimal sums and counts in ``facts`` (see ``monthly_facts``), and "exactly zero" compares
     sum_b * n_all = sum_all * n_b in decimals. The arithmetic runs on
     item-months, not on panel rows.
     """
-    hist = (cleaned if history_before is None else cleaned.filter(F.col(BLOCK) < history_before)).select(
-        BLOCK, ITEM, F.col(PRICE).cast(_PRICE_DEC).alias("_p"))
-    monthly = hist.groupBy(BLOCK, ITEM).agg(F.sum("_p").alias("_s"), F.count("_p").alias("_n"))
+    monthly = facts.where("price_rows > 0").groupBy(BLOCK, ITEM).agg(
+        F.sum("price_sum").cast(_SUM_TYPE).alias("_s"), F.sum("price_rows").alias("_n"))
     in_base = F.lit(True) if last_block is None else F.col(BLOCK) <= last_block
     per_item = Window.partitionBy(ITEM)
     monthly = monthly.withColumns({
@@ -96,14 +93,12 @@ def add_price_trend(panel: DataFrame, deltas: DataFrame, lags=D.LAGS) -> DataFra
             .drop(_DELTA, _ZERO, *specs))
 
 
-def shop_revenue_ratio(cleaned: DataFrame, last_block: int | None = None,
-                       history_before: int | None = None) -> DataFrame:
+def shop_revenue_ratio(facts: DataFrame, last_block: int | None = None) -> DataFrame:
     """(block, shop, _revenue_ratio): (revenue - mean revenue) / mean revenue, NULL for a zero mean.
 
     Bounded by blocks x shops.
     """
-    hist = cleaned if history_before is None else cleaned.filter(F.col(BLOCK) < history_before)
-    month = hist.groupBy(BLOCK, SHOP).agg(F.sum(revenue(PRICE, COUNT)).alias("_rev"))
+    month = facts.where("price_rows > 0").groupBy(BLOCK, SHOP).agg(F.sum("revenue").alias("_rev"))
     base = month if last_block is None else month.filter(F.col(BLOCK) <= last_block)
     avg = base.groupBy(SHOP).agg(F.avg("_rev").alias("_avg_rev"))
     return month.join(avg, on=SHOP, how="left").select(

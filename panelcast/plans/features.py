@@ -21,8 +21,7 @@ from panelcast.functions.columns import days_in_month, month_of_year
 from panelcast.operators.distributions import feature_drift_sql
 from panelcast.operators.encodings import attach_rollup, rollup_means
 from panelcast.operators.joins import broadcast_if_small
-from panelcast.operators.panel import pair_first, with_exact_lags
-from panelcast.operators.panel import grid_partitions
+from panelcast.operators.panel import pair_first, panel_partitions, with_exact_lags
 from panelcast.operators.trends import (FIRST_BLOCK, item_first_blocks, item_month_deltas, price_lag_columns,
                                          price_trend, shop_revenue_ratio)
 
@@ -63,22 +62,22 @@ def calendar_columns(item_first_block=None) -> dict:
     }
 
 
-def build_feature_table(enriched: DataFrame, cleaned_sales: DataFrame, trend_last_block: int | None = None,
+def build_feature_table(enriched: DataFrame, facts: DataFrame, trend_last_block: int | None = None,
                         max_rows: int = D.BROADCAST_MAX_ROWS) -> DataFrame:
     """The feature table, one row per enriched panel row; nothing is filled.
 
-    ``enriched`` is the stored panel with dimension codes; ``cleaned_sales``
-    feeds the price and revenue baselines (all history unless
+    ``enriched`` is the stored panel with dimension codes; ``facts`` (see ``monthly_facts``)
+    feed the price and revenue baselines (all history unless
     ``trend_last_block`` cuts them).
     """
     rollup = rollup_means(enriched)
-    deltas = item_month_deltas(cleaned_sales, trend_last_block).checkpoint(eager=True)
+    deltas = item_month_deltas(facts, trend_last_block).checkpoint(eager=True)
     deltas_side, _ = broadcast_if_small(deltas, max_rows)
     firsts_side, _ = broadcast_if_small(item_first_blocks(deltas).checkpoint(eager=True), max_rows)
-    ratio = shop_revenue_ratio(cleaned_sales, trend_last_block).checkpoint(eager=True)
+    ratio = shop_revenue_ratio(facts, trend_last_block).checkpoint(eager=True)
     ratio_side, _ = broadcast_if_small(ratio, max_rows)
 
-    p = attach_rollup(enriched.repartition(grid_partitions(enriched), ITEM), rollup, max_rows)
+    p = attach_rollup(enriched.repartition(panel_partitions(enriched.sparkSession, enriched.count()), ITEM), rollup, max_rows)
     p = (p.join(deltas_side, on=[BLOCK, ITEM], how="left").join(firsts_side, on=ITEM, how="left")
          .join(ratio_side, on=[BLOCK, SHOP], how="left"))
     city_known = F.col("shop_city").isNotNull()

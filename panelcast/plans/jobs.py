@@ -141,7 +141,7 @@ def full_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.period_grid(A.monthly_sales(S.cleaned_sales(spark, data_dir)))
+    return P.period_grid(A.monthly_sales(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True))
 
 
 def grid_size_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,17 +199,16 @@ mean_enc_shop_item = _mean_encoding("date_shop_item_avg_item_cnt")
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = S.stored_panel(spark, data_dir)
-    deltas = item_month_deltas(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
-    side, _ = broadcast_if_small(deltas)
+    facts = S.stored_facts(spark, data_dir)
+    panel = S.panel_plan(spark, data_dir, facts)
+    side, _ = broadcast_if_small(item_month_deltas(facts).checkpoint(eager=True))
     return add_price_trend(panel.repartition(ITEM), side).select(*KEY, "delta_price_lag")
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = S.stored_panel(spark, data_dir)
-    ratio = shop_revenue_ratio(S.cleaned_sales(spark, data_dir)).checkpoint(eager=True)
-    side, _ = broadcast_if_small(ratio)
-    joined = panel.join(side, on=[BLOCK, SHOP], how="left")
+    facts = S.stored_facts(spark, data_dir)
+    side, _ = broadcast_if_small(shop_revenue_ratio(facts).checkpoint(eager=True))
+    joined = S.panel_plan(spark, data_dir, facts).join(side, on=[BLOCK, SHOP], how="left")
     return P.with_exact_lags(joined, {"delta_revenue_lag_1": ("_revenue_ratio", 1)}).select(*KEY, "delta_revenue_lag_1")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import defaults as D
-from panelcast.columns import BLOCK
+from panelcast.columns import BLOCK, KEY, TARGET
+from panelcast.operators import aggregates as A
 from panelcast.operators import clean as C
 from panelcast.operators import dimensions as DIM
 from panelcast.operators.panel import full_panel
@@ -52,28 +53,39 @@ def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
             DIM.category_dimension(categories(spark, data_dir)).checkpoint(eager=True))
 
 
-def panel_plan(spark: SparkSession, data_dir: str, last_history_block: int | None = None) -> DataFrame:
-    """The dense panel as a plan (not stored).
+def stored_facts(spark: SparkSession, data_dir: str, last_block: int | None = None, root: str | None = None) -> DataFrame:
+    """The monthly facts of the sales up to ``last_block``, stored: the only read of the sales for the panel and its features."""
+    sales = TB.read_sales(spark, data_dir)
+    if last_block is not None:
+        sales = sales.filter(F.col(BLOCK) <= last_block)
+    return stage_write(A.monthly_facts(sales), "monthly_facts", root)
+
+
+def panel_plan(spark: SparkSession, data_dir: str, facts: DataFrame, last_history_block: int | None = None) -> DataFrame:
+    """The dense panel of the stored ``facts`` as a plan (not stored).
 
-    History ends with the latest month in the sales. With an earlier ``last_history_block``,
-    later sales are ignored and the next block plays the forecast month.
+    History ends with the latest month in the sales. With an earlier ``last_history_block``, for which the facts were
+    cut, the next block plays the forecast month.
     """
     if last_history_block is None:
-        last_history_block = history_end(spark, data_dir)
-    return full_panel(cleaned_sales(spark, data_dir, last_history_block), cleaned_requests(spark, data_dir),
-                      last_history_block + 1)
+        latest = facts.agg(F.max(BLOCK)).first()[0]
+        last_history_block = D.LAST_HISTORY_BLOCK if latest is None else latest
+    monthly = facts.where("price_rows > 0").select(*KEY, TARGET)
+    return full_panel(monthly, cleaned_requests(spark, data_dir), last_history_block + 1)
 
 
 def stored_panel(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
                  root: str | None = None) -> DataFrame:
     """The dense panel written once and read back."""
-    return stage_write(panel_plan(spark, data_dir, last_history_block), "panel", root)
+    facts = stored_facts(spark, data_dir, last_history_block, root)
+    return stage_write(panel_plan(spark, data_dir, facts, last_history_block), "panel", root)
 
 
-def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None,
+def stored_enriched_panel(spark: SparkSession, data_dir: str, facts: DataFrame | None = None,
                           root: str | None = None, last_history_block: int | None = None) -> DataFrame:
-    """Panel rows with their dimension codes, stored; the panel plan is built here unless given."""
-    panel = panel if panel is not None else panel_plan(spark, data_dir, last_history_block)
+    """Panel rows with their dimension codes, stored; the monthly facts are built here unless given."""
+    facts = stored_facts(spark, data_dir, last_history_block, root) if facts is None else facts
+    panel = panel_plan(spark, data_dir, facts, last_history_block)
     shop_dim, item_dim, cat_dim = dimensions(spark, data_dir)
     enriched = DIM.enrich_dimensions(panel, shop_dim, item_dim, cat_dim).select(
         *panel.columns, "shop_city", "shop_category", "item_category_id", "name_2", "name_3",
@@ -83,7 +95,6 @@ def stored_enriched_panel(spark: SparkSession, data_dir: str, panel: DataFrame |
 
 def stored_features(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
                     root: str | None = None, trend_last_block: int | None = None, table: str = "features") -> DataFrame:
-    enriched = stored_enriched_panel(spark, data_dir, root=root, last_history_block=last_history_block)
-    features = build_feature_table(enriched, cleaned_sales(spark, data_dir, last_history_block),
-                                   trend_last_block)
-    return stage_write(features, table, root)
+    facts = stored_facts(spark, data_dir, last_history_block, root)
+    enriched = stored_enriched_panel(spark, data_dir, facts, root, last_history_block)
+    return stage_write(build_feature_table(enriched, facts, trend_last_block), table, root)

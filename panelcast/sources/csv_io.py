@@ -17,7 +17,12 @@ CSV_OPTIONS = {
 }
 
 
+# Tables without names have no line breaks in fields, so several tasks can read one file.
+NUMERIC_TABLES = ("sales", "requests")
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the raw tables ('sales', 'requests', 'items', 'shops', 'categories') from CSV."""
     _, schema = TABLES[table]
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    one_line = {"multiLine": "false"} if table in NUMERIC_TABLES else {}
+    return spark.read.schema(schema).options(**CSV_OPTIONS | one_line).csv(path)

@@ -1,14 +1,17 @@
 """Physical plans: no Python evaluation, no Cartesian product, no unpartitioned window over panel rows."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import regression as R
 from panelcast.models.normal_equations import fit_least_squares
+from panelcast.operators import aggregates as A
+from panelcast.operators import panel as P
+from panelcast.operators.sparse import real_rows, scoring_set
 from panelcast.plans import jobs as J
 from panelcast.plans import stages as S
 from panelcast.plans.features import MODEL_FEATURES, build_feature_table
+from panelcast.sources import tables as TB
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -23,8 +26,8 @@ def _plan(df) -> str:
 
 
 def test_feature_plan_shape(spark, small_dir):
-    enriched = S.stored_enriched_panel(spark, small_dir)
-    plan = _plan(build_feature_table(enriched, S.cleaned_sales(spark, small_dir)))
+    facts = S.stored_facts(spark, small_dir)
+    plan = _plan(build_feature_table(S.stored_enriched_panel(spark, small_dir, facts), facts))
     assert not [f for f in FORBIDDEN if f in plan]
     # Every window over panel rows is partitioned by the item.
     for line in plan.splitlines():
@@ -34,10 +37,29 @@ def test_feature_plan_shape(spark, small_dir):
     assert plan.count("hashpartitioning(item_id") == 1
 
 
-@pytest.mark.parametrize("job", [J.full_panel, J.period_grid, J.sparse_dataset, J.previous_value_forecast])
-def test_other_plans_have_no_product_or_python(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
-    assert not [f for f in FORBIDDEN if f in plan]
+def test_sales_are_read_once_for_the_feature_table(spark, small_dir, monkeypatch):
+    read, reads = TB.read_table, []
+    monkeypatch.setattr(TB, "read_table", lambda *args, **more: reads.append(args[2]) or read(*args, **more))
+    facts = S.stored_facts(spark, small_dir)
+    built = [S.panel_plan(spark, small_dir, facts), build_feature_table(S.stored_enriched_panel(spark, small_dir, facts), facts)]
+    assert reads.count("sales") == 1
+    assert not [df for df in built if any("sales_train" in file for file in df.inputFiles())]
+
+
+def test_partitions_follow_the_panel(spark, small_dir):
+    monthly = S.stored_facts(spark, small_dir)
+    rows = P.grid_rows(monthly)
+    assert rows == P.period_grid(monthly).count()
+    assert P.panel_partitions(spark, rows, 1000) == -(-rows // 1000) > P.panel_partitions(spark, rows // 2, 1000)
+
+
+def test_other_plans_have_no_product_or_python(spark, small_dir):
+    facts = S.stored_facts(spark, small_dir)
+    monthly = A.monthly_price_and_sales(TB.read_sales(spark, small_dir))
+    built = [S.panel_plan(spark, small_dir, facts), P.period_grid(facts), real_rows(monthly),
+             scoring_set(monthly, TB.read_requests(spark, small_dir), 34)]
+    for df in built:
+        assert "Exchange" in _plan(df) and not [f for f in FORBIDDEN if f in _plan(df)]
 
 
 def test_dense_linear_backtest_matches_least_squares(spark, small_dir):
