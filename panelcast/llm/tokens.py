@@ -67,8 +67,8 @@ class WordEncoder:
             known.clear()
             new = set(words)
         if new:
-            # A full stop or comma after a letter is a piece of its own.
-            stems = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+            # A full stop or comma after a letter is a piece of its own. In lower case, a letter may end in a sign that is none.
+            stems = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalpha()}
             bare = {stems.get(word, word) for word in new}.difference(known) | {".", ","}
             letters = [word for word in bare if word.isalpha()]
             self._learn_letters(letters)
