@@ -17,7 +17,6 @@ from panelcast.operators import panel as P
 from panelcast.operators.encodings import ENCODINGS, lagged_mean_encoding
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators import seasonality as SE
-from panelcast.operators import trends as TR
 from panelcast.operators.trends import add_price_trend, item_month_deltas, shop_revenue_ratio
 from panelcast.plans import stages as S
 from panelcast.plans.features import calendar_columns, model_ready
