@@ -109,6 +109,13 @@ def monthly_price_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.monthly_price_and_sales(TB.read_sales(spark, data_dir))
 
 
+def duplicate_shop_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of shops that are probably one shop under two ids, with the id to keep."""
+    from panelcast.operators.duplicate_shops import duplicate_shops
+
+    return duplicate_shops(S.shops(spark, data_dir), TB.read_sales(spark, data_dir))
+
+
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each item category sells in each month of the year, relative to its trend."""
     return SE.category_seasonality(S.cleaned_sales(spark, data_dir), S.items(spark, data_dir),
@@ -521,6 +528,16 @@ def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def three_month_forecast(spark: SparkSession, data_dir: str, estimator=None) -> DataFrame:
+    """Every request's sales in the next three months by one boosted model; each month's forecast is history for the next."""
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_and_report, forecast_ahead
+
+    train, scoring = _training_and_scoring(spark, data_dir)
+    model, _ = fit_and_report(estimator or R.gbt_regressor(), train, "gbt")
+    return stage_write(forecast_ahead(model, scoring, _forecast_month(spark, data_dir), 3), "forecast_three_months")
+
+
 def gbt_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on the sparse price and quantity lags; logs training RMSE, stores the submission."""
     from panelcast.models import regression as R
@@ -559,6 +576,30 @@ def dense_gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def stock_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that cover each request's sales of the forecast month with a probability of 50, 80 and 95%.
+
+    The same method, fitted without the last month, is first tried on that month; its mean cost is logged next to that
+    of stocking the same everywhere.
+    """
+    import logging
+
+    from panelcast.models.stock_levels import mean_costs, stock_levels
+    from panelcast.operators.splits import split_train_score as op
+    from panelcast.plans.features import MODEL_FEATURES
+
+    last = S.history_end(spark, data_dir)
+    past = op(model_ready(feature_table_cutoff(spark, data_dir, last)).where(F.col(BLOCK) <= last), last + 1)
+    train, month = past.where(F.col(BLOCK) < last), past.where(F.col(BLOCK) == last).withColumn("_sold", F.col("label"))
+    costs = mean_costs(stock_levels(train, month, MODEL_FEATURES, ["_sold"]), "_sold", train)
+    logging.getLogger("panelcast").info("last month: mean cost %.5f, of constant stock %.5f", *costs)
+    stage_write(spark.createDataFrame([costs], "model_cost double, constant_cost double"), "metrics_stock_levels")
+
+    rows = op(_model_ready_plan(spark, data_dir), last + 1)
+    pairs = stock_levels(rows.where("split = 'train'"), rows.where("split = 'score'"), MODEL_FEATURES, [SHOP, ITEM])
+    return stage_write(S.cleaned_requests(spark, data_dir).join(pairs, [SHOP, ITEM]).drop(SHOP, ITEM), "stock_levels")
+
+
 def score_requests_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the latest stored boosted-tree model and score the requests as they are now.
 
@@ -727,6 +768,24 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str, estimator=None
     return stage_write(segment_errors(scored, {"shop": SHOP, "category": "_category"}, R.LABEL, "_previous"), "forecast_errors")
 
 
+def feature_importance(spark: SparkSession, data_dir: str, estimator=None, seed: int = D.MODEL_SEED) -> DataFrame:
+    """How much the dense boosted model's error on the last two months grows when one feature's values are shuffled.
+
+    Price and revenue baselines, like the model, know the months before these two only.
+    """
+    from panelcast.models import regression as R
+    from panelcast.models.forecast import fit_split
+    from panelcast.models.importance import shuffled_errors
+    from panelcast.operators.splits import split_train_valid_test as op
+    from panelcast.plans.features import MODEL_FEATURES
+
+    last = S.history_end(spark, data_dir)
+    splits = op(model_ready(feature_table_cutoff(spark, data_dir)), last - 1, last)
+    model = fit_split(estimator or R.gbt_regressor(), splits, MODEL_FEATURES)
+    held_out = splits.where("split in ('valid', 'test')")
+    return stage_write(shuffled_errors(model, held_out, MODEL_FEATURES, "label", KEY, seed=seed), "feature_importance")
+
+
 def dense_gbt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on the dense table's training months; RMSE per split."""
     from panelcast.models.regression import gbt_regressor
