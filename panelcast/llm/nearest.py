@@ -166,8 +166,12 @@ def tree_blocks(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
         points = np.zeros((len(lists), max(1, *map(len, lists)) if len(lists) > 1 else max(1, len(lists[0]))))
         for i, vector in enumerate(lists):
             points[i, :len(vector)] = vector
+        # Repeated rows share a pivot and a part, so they meet here.
+        ids = table.column("vec_id").to_numpy()
+        once = list({(vec_id, point.tobytes()): i for i, (vec_id, point) in enumerate(zip(ids, points))}.values())
+        points, ids = points[once], ids[once]
         order, nodes, radii = cover_tree(points)
-        ids = table.column("vec_id").to_numpy()[order]
+        ids = ids[order]
         return pa.table({name: [part.tobytes()] for name, part in
                          (("vectors", points[order]), ("ids", ids), ("nodes", nodes), ("radii", radii))})
 
@@ -190,7 +194,7 @@ def top_matches(data: DataFrame, queries: DataFrame, top: int = TOP) -> DataFram
 
     Both tables hold ``vec_id`` and ``vector`` (whole numbers as doubles). A query's own id is never among its results,
     ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. Missing
-    trailing components count as zero. Empty tables give no rows.
+    trailing components count as zero. Repeated rows count once. Empty tables give no rows.
     """
     sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.zeros((max(1, len(sample)), max([1, *(len(row.vector) for row in sample)])))
