@@ -4,6 +4,9 @@ Vectors near the same pivot are stored in blocks, each with a cover tree: every
 within a radius, and its children cover them within half of it. Queries have such trees too. Both trees are descended
 together, and a pair of nodes is dropped when no inner product between their points can reach the worst
 k-th score found so far for the queries below the node.
+
+Blocks meet in two steps. First the roots of all trees are compared, which are small, and each block of queries is searched in
+the few blocks of data with the highest bounds. Then it meets only those other blocks whose bound reaches what it has found.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -23,16 +26,19 @@ TOP = 20
 SCALE = 64
 QUERY_EVERY = 20
 # Vectors in a block of data and of queries, and pivots that deal them out at most.
-BLOCK, QUERY_BLOCK, PIVOTS = 4096, 1024, 64
+BLOCK, QUERY_BLOCK, PIVOTS = 4096, 1024, 1024
+# Blocks of data that each block of queries is searched in before the others are looked at.
+FIRST_BLOCKS = 2
 # A node is split while its children hold this many points on average; below that a scan is faster.
 POINTS_PER_CHILD = 4
 # Points of the most promising leaves that are scored before the others are looked at again.
 SCORED_FIRST = 256
-# Trees of each side whose pairs one task searches.
-TREES_PER_TASK = 4
+# Pairs of trees that one task searches at least, and blocks of queries whose matches it holds at once.
+PAIRS_PER_TASK, HELD_BLOCKS = 4, 64
 NONE = np.iinfo(np.int64).min
 
-TREE = "vectors binary, ids binary, nodes binary, radii binary"
+TREE = "block long, center array<double>, radius double, size int, vectors binary, ids binary, nodes binary, radii binary"
+ROOT = ["block", "center", "radius", "size"]
 
 
 def cover_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,8 +112,11 @@ class Best:
         self.ids[start:end] = all_ids[order].reshape(-1, self.top)
 
 
-def dual_search(queries: Tree, data: Tree, best: Best) -> int:
-    """Bring ``best`` up to date with all of ``data``; returns the number of scores computed."""
+def dual_search(queries: Tree, data: Tree, best: Best, floor: float = -np.inf) -> int:
+    """Bring ``best`` up to date with all of ``data``; returns the number of scores computed.
+
+    Scores below ``floor`` may be left out.
+    """
     width, computed = max(queries.vectors.shape[1], data.vectors.shape[1]), 0
     ours, theirs = (np.pad(tree.vectors, ((0, 0), (0, width - tree.vectors.shape[1]))) for tree in (queries, data))
     inner = data.nodes[:, 3] < data.nodes[:, 4]
@@ -119,7 +128,7 @@ def dual_search(queries: Tree, data: Tree, best: Best) -> int:
         highest = (theirs[data.nodes[others, 0]] @ ours[center] + radius * data.norms[others]
                    + data.radii[others] * (queries.norms[node] + radius))
         others = others[np.argsort(-highest)][:np.count_nonzero(highest + 1e-9 * np.abs(highest) + 1e-6
-                                                                >= best.scores[start:end, -1].min())]
+                                                                >= max(floor, best.scores[start:end, -1].min()))]
         if not len(others):
             continue
         split = others[inner[others]]
@@ -172,8 +181,10 @@ def tree_blocks(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
         points, ids = points[once], ids[once]
         order, nodes, radii = cover_tree(points)
         ids = ids[order]
-        return pa.table({name: [part.tobytes()] for name, part in
-                         (("vectors", points[order]), ("ids", ids), ("nodes", nodes), ("radii", radii))})
+        block = (table.column("pivot")[0].as_py() << 32) + table.column("part")[0].as_py()
+        root = {"block": [block], "center": [points[order[0]].tolist()], "radius": [radii[0]], "size": pa.array([len(ids)], pa.int32())}
+        return pa.table(root | {name: [part.tobytes()] for name, part in
+                                (("vectors", points[order]), ("ids", ids), ("nodes", nodes), ("radii", radii))})
 
     near = vectors.withColumn("pivot", nearest("vector"))
     parts = near.groupBy("pivot").agg(F.ceil(F.count("*") / size).alias("parts"))
@@ -181,55 +192,86 @@ def tree_blocks(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
             .groupBy("pivot", "part").applyInArrow(build, TREE))
 
 
-def gathered(trees: DataFrame) -> DataFrame:
-    """Stored ``trees`` in partitions of a few trees, however many partitions they were built in.
+def root_pairs(queries: DataFrame, data: DataFrame) -> DataFrame:
+    """(q_block, q_size, block, highest): the highest inner product that each pair of trees can hold, from their roots alone."""
 
-    A search of all pairs has as many tasks as the product of both sides' partitions.
-    """
-    return trees.coalesce(max(1, -(-trees.count() // TREES_PER_TASK)))
+    def product(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x)
 
+    roots = data.select(*ROOT, F.sqrt(product("center", "center")).alias("norm"))
+    ours = queries.select(*ROOT, F.sqrt(product("center", "center")).alias("norm")).toDF(*(f"q_{name}" for name in (*ROOT, "norm")))
+    highest = product("q_center", "center") + F.col("q_radius") * F.col("norm") + F.col("radius") * (F.col("q_norm") + F.col("q_radius"))
+    return ours.crossJoin(roots).select("q_block", "q_size", "block", highest.alias("highest"))
 
-def top_matches(data: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``top`` highest inner products over ``data``.
 
-    Both tables hold ``vec_id`` and ``vector`` (whole numbers as doubles). A query's own id is never among its results,
-    ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. Missing
-    trailing components count as zero. Repeated rows count once. Empty tables give no rows.
-    """
-    sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = np.zeros((max(1, len(sample)), max([1, *(len(row.vector) for row in sample)])))
-    for i, row in enumerate(sample):
-        pivots[i, :len(row.vector)] = row.vector
-    # No more pivots than blocks are needed, or blocks would be small.
-    pivots = pivots[:max(1, data.count() // BLOCK)]
-    ours = settled(tree_blocks(queries, pivots, QUERY_BLOCK)).toDF("q_vectors", "q_ids", "q_nodes", "q_radii")
-    theirs = settled(tree_blocks(data, pivots, BLOCK))
+def best_first(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with their ``place`` among those of the same queries, the highest bounds first."""
+    return pairs.withColumn("place", F.row_number().over(W.partitionBy("q_block").orderBy(F.desc("highest"), "block")))
+
+
+def open_pairs(pairs: DataFrame, found: DataFrame, top: int) -> DataFrame:
+    """The later ``pairs`` that can still change a result, with the least ``top``-th score ``found`` for their queries as ``floor``."""
+    place = F.row_number().over(W.partitionBy("q_block", "query_id").orderBy(F.desc("score")))
+    floors = (found.withColumn("held", place).where(F.col("held") == top)
+              .groupBy("q_block").agg(F.min("score").cast("double").alias("least"), F.count("*").alias("full")))
+    # A query with fewer matches so far can take any.
+    floor = F.when(F.col("full") == F.col("q_size"), F.col("least")).otherwise(float("-inf"))
+    reach = F.col("highest") + 1e-9 * F.abs("highest") + 1e-6
+    return (pairs.where(F.col("place") > FIRST_BLOCKS).join(floors, "q_block", "left").withColumn("floor", floor)
+            .where(reach >= F.col("floor")).select("q_block", "block", "floor"))
+
+
+def searched(pairs: DataFrame, queries: DataFrame, data: DataFrame, top: int) -> DataFrame:
+    """(q_block, query_id, vec_id, score): the best matches within the given ``pairs`` (``q_block``, ``block``, ``floor``) of trees."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, Best] = {}
+        known: dict[int, Best] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                parts = [column[row].as_py() for column in batch.columns]
+                block, floor, *parts = (column[row].as_py() for column in batch.columns)
                 tree = Tree(*parts[:4])
-                seen = known.get(parts[1])
-                best = Best(tree.ids, top)
-                if seen:  # what this task has found before for these queries prunes, but isn't returned again
-                    best.scores, best.ids = seen.scores.copy(), seen.ids.copy()
-                dual_search(tree, Tree(*parts[4:]), best)
-                known[parts[1]] = best
-                if len(known) > PIVOTS:
+                seen = known.setdefault(block, Best(tree.ids, top))
+                dual_search(tree, Tree(*parts[4:]), seen, floor)
+                if len(known) > HELD_BLOCKS:
                     yield results(known)
                     known = {}
         if known:
             yield results(known)
 
-    def results(known: dict[bytes, Best]) -> pa.RecordBatch:
+    def results(known: dict[int, Best]) -> pa.RecordBatch:
+        block = np.concatenate([np.full(best.scores.size, block) for block, best in known.items()])
         query = np.concatenate([np.repeat(best.queries, top) for best in known.values()])
         scores, ids = (np.concatenate([getattr(best, name).ravel() for best in known.values()]) for name in ("scores", "ids"))
         real = scores > NONE
-        return pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (query, ids, scores)], ["query_id", "vec_id", "score"])
+        return pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (block, query, ids, scores)],
+                                          ["q_block", "query_id", "vec_id", "score"])
+
+    parts = ["vectors", "ids", "nodes", "radii"]
+    ours = queries.select(F.col("block").alias("q_block"), *(F.col(name).alias(f"q_{name}") for name in parts))
+    met = pairs.join(ours, "q_block").join(data.select("block", *parts), "block")
+    return (met.select("q_block", "floor", *(f"q_{name}" for name in parts), *parts)
+            .coalesce(max(1, -(-pairs.count() // PAIRS_PER_TASK)))
+            .mapInArrow(search, "q_block long, query_id long, vec_id long, score long"))
 
-    found = gathered(ours).crossJoin(gathered(theirs)).mapInArrow(search, "query_id long, vec_id long, score long")
+
+def top_matches(data: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's ``top`` highest inner products over ``data``.
+
+    Both tables hold ``vec_id`` and ``vector`` (whole numbers as doubles). A query's own id is never among its results,
+    ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. Missing
+    trailing components count as zero. Repeated rows count once. Empty tables give no rows.
+    """
+    sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    pivots = np.zeros((max(1, len(sample)), max([1, *(len(row.vector) for row in sample)])))
+    for i, row in enumerate(sample):
+        pivots[i, :len(row.vector)] = row.vector
+    # No more pivots than blocks are needed, or blocks would be small.
+    pivots = pivots[:max(1, data.count() // BLOCK)]
+    ours, theirs = settled(tree_blocks(queries, pivots, QUERY_BLOCK)), settled(tree_blocks(data, pivots, BLOCK))
+    pairs = settled(best_first(root_pairs(ours, theirs)))
+    first = pairs.where(F.col("place") <= FIRST_BLOCKS).select("q_block", "block", F.lit(float("-inf")).alias("floor"))
+    early = settled(searched(first, ours, theirs, top))
+    found = early.union(searched(settled(open_pairs(pairs, early, top)), ours, theirs, top))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
