@@ -234,7 +234,7 @@ def feature_table_cutoff(spark: SparkSession, data_dir: str, held_out_from: int
 
 def model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table without warm-up months, count lags zero-filled; stored."""
-    return stage_write(model_ready(S.stored_features(spark, data_dir)), "model_ready")
+    return stage_write(model_ready(S.features_plan(spark, data_dir)), "model_ready")
 
 
 # Forecasts ----------------------------------------------------------------------------

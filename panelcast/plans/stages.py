@@ -93,8 +93,14 @@ def stored_enriched_panel(spark: SparkSession, data_dir: str, facts: DataFrame |
     return stage_write(enriched, "panel_enriched", root)
 
 
-def stored_features(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
-                    root: str | None = None, trend_last_block: int | None = None, table: str = "features") -> DataFrame:
+def features_plan(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
+                  root: str | None = None, trend_last_block: int | None = None) -> DataFrame:
+    """The feature table as a plan over the stored facts and enriched panel (not stored itself)."""
     facts = stored_facts(spark, data_dir, last_history_block, root)
     enriched = stored_enriched_panel(spark, data_dir, facts, root, last_history_block)
-    return stage_write(build_feature_table(enriched, facts, trend_last_block), table, root)
+    return build_feature_table(enriched, facts, trend_last_block)
+
+
+def stored_features(spark: SparkSession, data_dir: str, last_history_block: int | None = None,
+                    root: str | None = None, trend_last_block: int | None = None, table: str = "features") -> DataFrame:
+    return stage_write(features_plan(spark, data_dir, last_history_block, root, trend_last_block), table, root)

@@ -10,7 +10,7 @@ from panelcast.operators import panel as P
 from panelcast.operators.sparse import real_rows, scoring_set
 from panelcast.plans import jobs as J
 from panelcast.plans import stages as S
-from panelcast.plans.features import MODEL_FEATURES, build_feature_table
+from panelcast.plans.features import MODEL_FEATURES, build_feature_table, model_ready
 from panelcast.sources import tables as TB
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -46,6 +46,21 @@ def test_sales_are_read_once_for_the_feature_table(spark, small_dir, monkeypatch
     assert not [df for df in built if any("sales_train" in file for file in df.inputFiles())]
 
 
+def test_model_ready_table_stores_no_other_features(spark, small_dir, monkeypatch):
+    write, tables = S.stage_write, []
+
+    def noted(df, table, *args):
+        tables.append(table)
+        return write(df, table, *args)
+
+    monkeypatch.setattr(S, "stage_write", noted)
+    monkeypatch.setattr(J, "stage_write", noted)
+    ready = J.model_ready_table(spark, small_dir)
+    assert "model_ready" in tables and "features" not in tables
+    features = model_ready(S.stored_features(spark, small_dir))
+    assert ready.count() == features.count() and ready.exceptAll(features).isEmpty()
+
+
 def test_partitions_follow_the_panel(spark, small_dir):
     monthly = S.stored_facts(spark, small_dir)
     rows = P.grid_rows(monthly)
