@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelcast import defaults as D
 from panelcast.columns import BLOCK, COUNT, ITEM, PAIR, REQUEST_ID, SHOP, TARGET
 from panelcast.functions.columns import clip
-from panelcast.operators.panel import exact_lag
 
 
 def previous_value_forecast(raw_sales: DataFrame, requests: DataFrame, block: int = D.LAST_HISTORY_BLOCK) -> DataFrame:
@@ -22,9 +21,9 @@ def previous_value_forecast(raw_sales: DataFrame, requests: DataFrame, block: in
 
 
 def backtest_previous_value(panel: DataFrame, first_block: int = 1, last_block: int = D.LAST_HISTORY_BLOCK) -> DataFrame:
-    """RMSE per block of forecasting each panel row by its pair's target one block earlier (0 when absent)."""
+    """RMSE per block of forecasting each panel row by its pair's target one block earlier (``item_cnt_month_lag_1``, 0 when absent)."""
     scored = panel.filter(F.col(BLOCK) <= last_block).select(
-        BLOCK, TARGET, F.coalesce(exact_lag(TARGET, 1), F.lit(0.0)).alias("_forecast"))
+        BLOCK, TARGET, F.coalesce(F.col(f"{TARGET}_lag_1"), F.lit(0.0)).alias("_forecast"))
     return (scored.filter(F.col(BLOCK) >= first_block).groupBy(BLOCK)
             .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.pow(F.col(TARGET) - F.col("_forecast"), 2))).alias("rmse")))
 

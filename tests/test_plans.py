@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation, no Cartesian product, no unpartitioned window over panel rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import regression as R
@@ -37,6 +38,14 @@ def test_feature_plan_shape(spark, small_dir):
     assert plan.count("hashpartitioning(item_id") == 1
 
 
+@pytest.mark.parametrize("job", [J.price_trend, S.features_plan, J.mean_enc_shop], ids=lambda job: job.__name__)
+def test_no_panel_row_is_shuffled_or_sorted(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir)).splitlines()
+    made = next(n for n, line in enumerate(plan) if "BroadcastHashJoin [date_block_num" in line and "_shop_totals" in line)
+    steps = [line.split("+-")[-1].split(":-")[-1].lstrip("* ()0123456789").split()[0] for line in plan[:made]]
+    assert not {"Exchange", "Sort", "Window", "SortMergeJoin"} & set(steps), steps
+
+
 def test_sales_are_read_once_for_the_feature_table(spark, small_dir, monkeypatch):
     read, reads = TB.read_table, []
     monkeypatch.setattr(TB, "read_table", lambda *args, **more: reads.append(args[2]) or read(*args, **more))
