@@ -1,8 +1,11 @@
 """The feature table and its parts against the DuckDB statement, which lags by self-joins."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.columns import TARGET
 from panelcast.plans import jobs as J
+from panelcast.plans import stages as S
 from panelcast.plans.features import FEATURE_TABLE_SQL, MODEL_READY_TABLE_SQL, feature_subset_sql
 from tests.compare import assert_matches_sql
 
@@ -37,3 +40,11 @@ def test_model_ready_table(spark, small_dir, duck_small):
 @pytest.mark.parametrize("job,cols", PARTS, ids=[p[0].__name__ for p in PARTS])
 def test_feature_parts(spark, small_dir, duck_small, job, cols):
     assert_matches_sql(job(spark, small_dir), duck_small, feature_subset_sql(cols), rel=1e-9)
+
+
+def test_sums_known_before_the_panel_are_those_of_its_rows(spark, small_dir):
+    panel, sums = S.panel_with_history(spark, small_dir, S.stored_facts(spark, small_dir))
+    group = ["date_block_num", "shop_id", "shop_city", "item_category_id", "subtype_code"]
+    made = panel.where("date_block_num < 34").groupBy(*group).agg(F.sum(TARGET), F.count("*")).collect()
+    known = sums.groupBy(*group).agg(F.sum("_s"), F.sum("_n")).collect()
+    assert made and {tuple(row) for row in known} == {tuple(row) for row in made}
