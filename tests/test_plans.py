@@ -70,6 +70,19 @@ def test_model_ready_table_stores_no_other_features(spark, small_dir, monkeypatc
     assert ready.count() == features.count() and ready.exceptAll(features).isEmpty()
 
 
+def test_splits_store_no_feature_table(spark, small_dir, monkeypatch):
+    write, tables = S.stage_write, []
+
+    def noted(df, table, *args, **more):
+        tables.append(table)
+        return write(df, table, *args, **more)
+
+    monkeypatch.setattr(S, "stage_write", noted)
+    monkeypatch.setattr(J, "stage_write", noted)
+    assert not J.split_train_score(spark, small_dir).isEmpty()
+    assert "split_train_score" in tables and "features" not in tables
+
+
 def test_partitions_follow_the_panel(spark, small_dir):
     monthly = S.stored_facts(spark, small_dir)
     rows = P.grid_rows(monthly)
