@@ -4,7 +4,8 @@ A document's whole text, each of its lines, and stretches as long as a template
 template is a candidate only if the numbers of bigrams allow the wanted similarity. Before that, a text must hold one of a
 few words that any text similar enough to some template cannot do without, so most text is never taken apart.
 
-Long licences are looked for where their title stands, and then compared as a whole. Where several licences are similar to
+Long licences are looked for where their title stands and where enough of their bigrams are in place, so one without its
+title is found too. They are then compared as a whole. Where several licences are similar to
 the same passage, the one that agrees with most of it counts: a notice quoted inside a licence text is not another licence.
 """
 
@@ -95,13 +96,17 @@ def telling_words(templates=TEMPLATES, similarity: float = SIMILARITY) -> list[s
     for _, text in templates:
         left = bigrams_of(text)
         least = size_bounds(len(left), similarity)[0]
-        words = set(words_of(text))
+        held: dict[str, set[str]] = {word: set() for word in words_of(text)}
+        for pair in left:
+            for word in pair.split():
+                held[word].add(pair)
         while len(left) >= least:
-            word = max(words, key=lambda word: (word in chosen, len(word) >= LONG_WORD, sum(
-                word in pair.split() for pair in left), word))
-            words.remove(word)
+            word = max(held, key=lambda word: (word in chosen, len(word) >= LONG_WORD, len(held[word]), word))
             chosen += [word] * (word not in chosen)
-            left = {pair for pair in left if word not in pair.split()}
+            for pair in held.pop(word) & left:
+                left.remove(pair)
+                for other in held.keys() & pair.split():
+                    held[other].discard(pair)
     return sorted(chosen)
 
 
@@ -205,29 +210,36 @@ def unrivalled(found: DataFrame, rivals: DataFrame) -> DataFrame:
 def find_licences(docs: DataFrame, templates=TEMPLATES, similarity: float = SIMILARITY, texts=None) -> DataFrame:
     """(doc_id, licence, line, similarity): each licence found, where it is most similar.
 
-    ``templates`` are notices and short texts, ``texts`` long ones (by default those of ``long_texts``), found only with their title.
+    ``templates`` are notices and short texts, ``texts`` long ones (by default those of ``long_texts``).
     ``line`` counts from 1 and is the first one of a licence on several; 0 stands for the whole text. Ties go to the earliest place. A row of
     ``docs`` (``doc_id``, ``text``) without a licence, a null or an empty text gives no row; repeated rows count once.
     """
     spark = docs.sparkSession
     texts = long_texts() if texts is None else texts
     titles = [" ".join(words_of(text)[:TITLE]) for _, text in texts]
-    passages = [text for _, text in templates] + sorted(set(titles))
+    short = [text for _, text in templates] + sorted(set(titles))
+    passages = short + [text for _, text in texts]
     every = [*templates, *texts]
-    starts = [*range(len(templates)), *(passages.index(title, len(templates)) for title in titles)]
-    lengths = local_table(spark, [(start, number, len(words_of(text))) for number, (start, (_, text)) in enumerate(zip(starts, every))],
+    # A long text begins where its title does, or where its own words say.
+    starts = [*enumerate(range(len(templates))),
+              *((number, start) for number, title in enumerate(titles, len(templates))
+                for start in (short.index(title, len(templates)), len(short) + number - len(templates)))]
+    lengths = local_table(spark, [(start, number, len(words_of(every[number][1]))) for number, start in starts],
                           ["passage", "template", "length"])
     known = local_table(spark, [(number, *row) for number, row in enumerate(every)], ["template", "licence", "text"])
     known = known.select("template", "licence", bigrams(F.col("text")).alias("wanted"))
     sizes = local_table(spark, [(number, *size_bounds(len(bigrams_of(text)), similarity)) for number, (_, text) in enumerate(templates)],
                         ["template", "low", "high"])
     by_size = known.join(sizes, "template").select("template", "wanted", F.explode(F.sequence("low", "high")).alias("size"))
-    words = telling_words([("", passage) for passage in passages], similarity)
-    telling = f"(?<![a-z0-9])(?=[{''.join(sorted({word[0] for word in words}))}])(?:{'|'.join(words)})"
+
+    def telling(some: list[str]) -> str:
+        words = telling_words([("", passage) for passage in some], similarity)
+        ends = {letter: "|".join(word[1:] for word in words if word[0] == letter) for letter in sorted({word[0] for word in words})}
+        return f"(?<![a-z0-9])(?=[{''.join(ends)}])(?:{'|'.join(f'{letter}(?:{rest})' for letter, rest in ends.items())})"
 
     parts = F.concat(F.array("text"), F.split("text", "\n"))
-    told = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).where(F.lower("text").rlike(telling))
-    held = (told.select("key", F.posexplode(parts).alias("line", "part")).where(F.lower("part").rlike(telling))
+    told = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).where(F.lower("text").rlike(telling(passages)))
+    held = (told.select("key", F.posexplode(parts).alias("line", "part")).where(F.lower("part").rlike(telling(short)))
             .withColumn("pairs", bigrams(F.col("part"))).withColumn("size", F.size("pairs")))
 
     def alike() -> Column:
