@@ -67,3 +67,17 @@ def test_export_ranges_add_up(spark, small_dir):
         rows["final_train"]["real_rows"]
     for r in rows.values():
         assert r["padding_rows"] >= 0
+
+
+def test_padding_neither_joins_nor_sorts_the_rows(spark):
+    real = spark.createDataFrame([(4, i % 3, i % 50) for i in range(600)], "date_block_num int, shop_id long, item_id long")
+    made = SP.padding_rows(real, 5000, 600, per_task=700)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and made.rdd.getNumPartitions() == 8
+    assert made.count() == 5000 and made.select("shop_id", "item_id").distinct().count() == 150
+
+
+def test_padding_draws_missing_ids_too(spark):
+    real = spark.createDataFrame([(4, None, 7), (5, None, None), (6, None, None)], "date_block_num int, shop_id long, item_id long")
+    made = SP.padding_rows(real, 3000, 3)
+    assert made.where("shop_id IS NULL").count() == 3000 and 1800 < made.where("item_id IS NULL").count() < 2200
