@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import regression as R
+from panelcast.models.forecast import fit_and_report
 from panelcast.plans import jobs as J
 from panelcast.session import table_path
 
@@ -57,3 +58,15 @@ def test_gbt_forecast_and_reload(spark, small_dir):
     a = {r["ID"]: r["item_cnt_month"] for r in out.collect()}
     b = {r["ID"]: r["item_cnt_month"] for r in again.collect()}
     assert a == b
+
+
+def test_few_distinct_rows_are_fitted_in_few_tasks(spark):
+    class Noted(type(R.least_squares())):
+        def fit(self, rows, params):
+            self.parts = rows.rdd.getNumPartitions()
+            return super().fit(rows, params)
+
+    noted = Noted(featuresCol=R.FEATURES, labelCol=R.LABEL, predictionCol=R.PREDICTION)
+    rows = spark.range(400).selectExpr("id % 5 AS x", "double(id % 5) AS label").repartition(40)
+    _, error = fit_and_report(noted, R.assemble(rows, ["x"], "label").repartition(40, "label"), "few")
+    assert noted.parts == 1 and error == pytest.approx(0, abs=1e-6)
