@@ -59,3 +59,8 @@ def test_refreshed_rows_take_current_codes(spark):
     enriched = spark.createDataFrame([(33, 1, 7, 1, 0, 5, 3, 1, 0, 1), (34, 1, 8, 1, 0, 6, 2, 1, 0, 0)], [BLOCK, *columns])
     made = with_current_codes(stored, enriched).select(BLOCK, *columns).collect()
     assert [tuple(row) for row in made] == [(33, 1, 7, 1, 0, 5, 3, 1, 0, 1)]
+
+
+def test_stored_tables_are_packed_tightly(spark):
+    stored = stage_write(spark.range(10), "packed")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles()) and stored.count() == 10
