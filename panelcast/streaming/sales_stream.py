@@ -6,16 +6,17 @@ it left off.
 
 * ``stream_clean_sales`` appends cleaned rows to a Parquet sink; the file
   sink's commit log makes every micro-batch land exactly once.
-* ``stream_monthly_totals`` keeps running sums in Spark's state store. No
-  watermark is set: a late row for an old month still updates that month.
-  Each micro-batch appends its updated keys, tagged with the batch id, to an
-  update log; ``current_totals`` reads the newest value of every key. A batch
-  replayed after a failure appends identical values again, which the read
-  resolves the same way, so nothing is ever double counted.
+* ``stream_monthly_totals`` adds up each micro-batch on its own and appends
+  the sums to a log, tagged with the batch; ``current_totals`` adds up the
+  batches. Nothing is held in memory between batches, so the number of keys is
+  not bounded by it, and a late row for an old month still counts. A batch
+  replayed after a failure is logged again, and only its last complete copy is
+  read, so nothing is ever double counted.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ from panelcast.functions.columns import nan_to_null, revenue
 from panelcast.operators.clean import clean_sales
 from panelcast.sources.tables import SALES_SCHEMA
 
-BATCH_ID = "_batch_id"
+BATCH_ID, COPY = "_batch_id", "_copy"
+# Folder of a log, passed over when the log is read, that names the complete copies of its batches.
+COMPLETE = "_complete"
 
 
 def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,20 +55,23 @@ def stream_clean_sales(spark: SparkSession, source: str, sink: str, checkpoint:
     return _run(writer, available_now)
 
 
-def _update_log_writer(log: str, keys) -> Callable[[DataFrame, int], None]:
+def _batch_sums_writer(log: str, keys, value: Callable, name: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        tags = {BATCH_ID: F.lit(batch_id).cast("long"), COPY: F.lit(time.time_ns())}
+        # Nearly every row has a key of its own, so rows are dealt out first rather than added up where they are read.
+        sums = batch.repartition(*keys) if ITEM in keys else batch
+        sums.groupBy(*keys).agg(F.sum(value()).alias(name)).withColumns(tags).write.mode("append").parquet(log)
+        batch.sparkSession.range(1).select(*[c.alias(tag) for tag, c in tags.items()]).write.mode("append").parquet(f"{log}/{COMPLETE}")
 
     return write
 
 
 def stream_keyed_totals(spark: SparkSession, source: str, log: str, checkpoint: str, keys, value: Callable,
                         name: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Running sum of ``value`` per ``keys`` over the cleaned feed, written as an update log."""
+    """Sums of ``value`` per ``keys`` over each micro-batch of the cleaned feed, appended to ``log``."""
     cleaned = clean_sales(read_sales_stream(spark, source, max_files_per_trigger))
-    totals = cleaned.groupBy(*keys).agg(F.sum(value()).alias(name))
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_update_log_writer(log, keys)))
+    writer = (cleaned.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_sums_writer(log, keys, value, name)))
     return _run(writer, available_now)
 
 
@@ -79,7 +85,9 @@ def stream_shop_month_revenue(spark: SparkSession, source: str, log: str, checkp
 
 
 def current_totals(spark: SparkSession, log: str, keys, name: str) -> DataFrame:
-    """The newest value of every key in an update log (an aggregate per key, no global sort)."""
-    updates = spark.read.parquet(log)
-    latest = updates.groupBy(*keys).agg(F.max_by(F.col(name), F.col(BATCH_ID)).alias(name))
-    return latest.select(*keys, name)
+    """The total of every key over all batches of a log."""
+    copies = spark.read.parquet(f"{log}/{COMPLETE}").groupBy(BATCH_ID).agg(F.max(COPY).alias(COPY))
+    sums = spark.read.parquet(log).join(F.broadcast(copies), [BATCH_ID, COPY], "left_semi")
+    # A single batch has one row for each key already.
+    totals = sums if copies.count() == 1 else sums.groupBy(*keys).agg(F.sum(name).alias(name))
+    return totals.select(*keys, name)

@@ -64,3 +64,21 @@ def test_stream_jobs_equal_batch(spark, small_dir):
                         rel=1e-9)
     assert_frames_match(J.streaming_shop_month_revenue(spark, small_dir),
                         J.shop_month_revenue(spark, small_dir).toPandas(), rel=1e-9)
+
+
+def test_replayed_batch_counts_once(spark, small_dir):
+    raw = spark.read.schema(ST.SALES_SCHEMA).parquet(f"{small_dir}/sales_train.parquet")
+    cleaned = clean_sales(raw.withColumns({"item_price": ST.nan_to_null("item_price"), "item_cnt_day": ST.nan_to_null("item_cnt_day")}))
+    log = tempfile.mkdtemp(prefix="stream-") + "/log"
+    write = ST._batch_sums_writer(log, KEY, lambda: F.col("item_cnt_day"), TARGET)
+    for batch_id, months in ((0, F.col(BLOCK) < 20), (0, F.col(BLOCK) < 20), (1, F.col(BLOCK) >= 20), (1, F.col(BLOCK) >= 20)):
+        write(cleaned.where(months), batch_id)
+    # Left behind by a run that stopped before its batch was complete.
+    spark.read.parquet(log).limit(50).withColumn(ST.COPY, F.lit(2**62)).write.mode("append").parquet(log)
+    assert_frames_match(ST.current_totals(spark, log, KEY, TARGET), monthly_sales(cleaned).toPandas(), rel=1e-9)
+
+
+def test_totals_are_not_held_between_batches(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-")
+    query = ST.stream_monthly_totals(spark, f"{small_dir}/sales_train.[p]arquet", f"{work}/log", f"{work}/progress")
+    assert query.recentProgress and not any(progress["stateOperators"] for progress in query.recentProgress)
