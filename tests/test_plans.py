@@ -116,3 +116,10 @@ def test_dense_linear_backtest_matches_least_squares(spark, small_dir):
     rows = {r["split"]: r for r in J.linear_dense_backtest(spark, small_dir).collect()}
     counts = {r["split"]: r["count"] for r in splits.groupBy("split").count().collect()}
     assert {k: v["rows"] for k, v in rows.items()} == counts
+
+
+def test_sales_are_dealt_out_before_they_are_added_up(spark, small_dir):
+    sales = TB.read_sales(spark, small_dir)
+    for df in (A.monthly_facts(sales), A.monthly_price_and_sales(sales)):
+        # Plans are printed from the result down to the source.
+        assert _plan(df).rindex("HashAggregate") < _plan(df).index("Exchange")
