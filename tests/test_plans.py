@@ -123,3 +123,12 @@ def test_sales_are_dealt_out_before_they_are_added_up(spark, small_dir):
     for df in (A.monthly_facts(sales), A.monthly_price_and_sales(sales)):
         # Plans are printed from the result down to the source.
         assert _plan(df).rindex("HashAggregate") < _plan(df).index("Exchange")
+
+
+def test_unused_lags_are_not_fetched(spark):
+    rows = spark.createDataFrame([(b, s, 1, float(b), [b]) for b in (0, 1, 3) for s in (1, 2)],
+                                 "date_block_num int, shop_id long, item_id long, small double, large array<int>")
+    lags = P.with_exact_lags(rows, {"small_1": ("small", 1), "large_2": ("large", 2)})
+    assert {(r.date_block_num, r.small_1, r.large_2 and r.large_2[0]) for r in lags.collect()} == {(0, None, None), (1, 0.0, None), (3, None, 1)}
+    *steps, source = lags.select("small_1")._jdf.queryExecution().optimizedPlan().toString().strip().splitlines()
+    assert "large" in source and not any("large" in step for step in steps)
